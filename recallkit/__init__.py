@@ -17,3 +17,14 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+try:
+    # Ship the package's functions and classes to Python workers by value, so
+    # UDFs and data sources work on executors that do not have it installed.
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except ImportError:
+    pass
