@@ -58,8 +58,9 @@ def scan_paged_source(spark: SparkSession, tables_dir: str, endpoint: str = "foo
     """Every record of a report-date range, paged from the service's stored answers."""
     rows = read_service(spark, start, end, endpoint,
                         responses_path=os.path.join(tables_dir, "api_responses.parquet"))
-    return rows.select("window_start", "skip", "position", "recall_number", "report_date",
-                       "classification", "termination_date")
+    return rows.where(F.col("position").isNotNull()).select(
+        "window_start", "skip", "position", "recall_number", "report_date", "classification",
+        "termination_date")
 
 
 def reconcile_service_with_landed(spark: SparkSession, tables_dir: str,

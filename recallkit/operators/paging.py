@@ -68,17 +68,20 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], order_by: Sequence,
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
     )
+    renamed = {g: f"_g{i}" for i, g in enumerate(groups)}
     summary = ordered.groupBy("_pid", *groups).agg(
         F.min("_seq").alias("_first_seq"), F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    summary = summary.withColumn("_offset", F.sum("_cnt").over(w) - F.col("_cnt")).drop("_cnt")
+    summary = summary.withColumn("_offset", F.sum("_cnt").over(w) - F.col("_cnt")).select(
+        F.col("_pid").alias("_spid"), *[F.col(g).alias(r) for g, r in renamed.items()],
+        "_first_seq", "_offset")
     if summary.count() <= _BROADCAST_SUMMARY_ROWS:
         summary = F.broadcast(summary)
-    cond = [ordered["_pid"] == summary["_pid"]] + [
-        ordered[g].eqNullSafe(summary[g]) for g in groups]
+    cond = [F.col("_pid") == F.col("_spid")] + [
+        F.col(g).eqNullSafe(F.col(r)) for g, r in renamed.items()]
     joined = ordered.join(summary, on=cond, how="inner")
     return joined.select(
-        *[ordered[c] for c in df.columns],
-        (summary["_offset"] + ordered["_seq"] - summary["_first_seq"]).alias(output),
+        *df.columns,
+        (F.col("_offset") + F.col("_seq") - F.col("_first_seq")).alias(output),
     )

@@ -116,3 +116,34 @@ def republished_changes(records: DataFrame) -> DataFrame:
         F.coalesce("new_recalls", F.lit(0)).cast("long").alias("new_recalls"),
         F.coalesce("dropped_recalls", F.lit(0)).cast("long").alias("dropped_recalls"),
     )
+
+
+def merge_versions(stored: DataFrame | None, batch: DataFrame, key: str = "recall_number",
+                   order: str = "landed_at") -> DataFrame:
+    """Merge a batch of landed rows into a table keyed by ``key``.
+
+    The stored table carries ``versions``, the number of distinct ``order``
+    values seen for the key.  A batch row replaces the stored row when its
+    ``order`` is not older; versions grow by the batch's values newer than the
+    stored one, so re-applying a batch changes nothing.
+    """
+    value_cols = [c for c in batch.columns if c not in (key, order)]
+    latest = latest_rows(batch, key, order, value_cols)
+    seen = batch.groupBy(key).agg(F.collect_set(order).alias("_seen"))
+    incoming = latest.join(seen, key)
+    if stored is None:
+        return incoming.select(key, *value_cols, order,
+                               F.size("_seen").cast("int").alias("versions"))
+    s = stored.alias("s")
+    b = incoming.alias("b")
+    joined = s.join(b, F.col(f"s.{key}") == F.col(f"b.{key}"), "full_outer")
+    take_new = F.col(f"s.{key}").isNull() | (
+        F.col(f"b.{key}").isNotNull() & (F.col(f"b.{order}") >= F.col(f"s.{order}")))
+    newer = F.size(F.filter(F.col("b._seen"), lambda t: F.col(f"s.{order}").isNull()
+                            | (t > F.col(f"s.{order}"))))
+    pick = {c: F.when(take_new, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")) for c in
+            (key, *value_cols, order)}
+    versions = (F.coalesce(F.col("s.versions"), F.lit(0))
+                + F.coalesce(newer, F.lit(0))).cast("int")
+    return joined.select(*[pick[c].alias(c) for c in (key, *value_cols, order)],
+                         versions.alias("versions"))

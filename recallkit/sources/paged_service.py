@@ -153,9 +153,10 @@ class ReplayTransport:
             self._cache[key] = {s: (v[1], v[2]) for s, v in pages.items()}
         return self._cache[key]
 
-    def start_offset(self, endpoint, window_start, window_end, default: int) -> int:
+    def start_offset(self, endpoint, window_start, window_end, default: int) -> int | None:
+        """The chosen crawl's first skip; None when no crawl of the window was stored."""
         pages = self._window(endpoint, window_start, window_end)
-        return min(pages) if pages else default
+        return min(pages) if pages else None
 
     def fetch(self, endpoint, window_start, window_end, skip, limit) -> tuple[int, str | None]:
         return self._window(endpoint, window_start, window_end).get(skip, (404, None))
@@ -163,13 +164,20 @@ class ReplayTransport:
 
 def read_window(transport, endpoint: str, window_start: str, window_end: str,
                 page_size: int = 100, first_offset: int = 0, pause: float = 0.0):
-    """Yield (skip, position, record) for every record of one window."""
+    """Yield (skip, position, record) for every record of one window.
+
+    A page that holds no record (a 404 or an empty page) yields one
+    ``(skip, None, None)`` marker, so callers can count every page requested.
+    """
     skip = transport.start_offset(endpoint, window_start, window_end, first_offset)
+    if skip is None:
+        return
     while True:
         status, body = transport.fetch(endpoint, window_start, window_end, skip, page_size)
         if pause:
             time.sleep(pause)
         if status == 404:
+            yield skip, None, None
             return
         if status != 200:
             raise ServiceError(
@@ -183,6 +191,8 @@ def read_window(transport, endpoint: str, window_start: str, window_end: str,
                 f"{endpoint} sent a body that is not a JSON object for "
                 f"{window_start}-{window_end} at skip {skip}")
         results = doc.get("results") or []
+        if not results:
+            yield skip, None, None
         for position, record in enumerate(results):
             yield skip, position, record
         if len(results) < page_size:
@@ -231,6 +241,10 @@ class RecallServiceReader(DataSourceReader):
                 transport, self.endpoint, partition.window_start, partition.window_end,
                 self.page_size, self.first_offset, pause):
             record = record if isinstance(record, dict) else {}
+            if position is None:
+                yield (self.endpoint, partition.window_start, partition.window_end, skip, None,
+                       *([None] * len(RECORD_FIELDS)))
+                continue
             yield (self.endpoint, partition.window_start, partition.window_end, skip, position,
                    *[_text(record.get(name)) for name in RECORD_FIELDS])
 
