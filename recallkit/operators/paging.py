@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A per-partition summary at most this many rows is broadcast to the ranked rows.
-_BROADCAST_SUMMARY_ROWS = 200_000
-
 
 def _order_cols(order_by: Sequence) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
@@ -59,6 +56,10 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], order_by: Sequence,
     holds; prefix sums over those small counts give each task's starting rank,
     and the rank is that offset plus the row's index inside the task.  Ties on
     every sort key take adjacent ranks in any order.
+
+    The summary has at most one row per task and group it touches; adaptive
+    execution measures it after its stage and broadcasts it when it is small,
+    keeping a sort-merge join otherwise.
     """
     keys = [F.col(g).asc_nulls_first() for g in groups] + _order_cols(order_by)
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -76,8 +77,6 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], order_by: Sequence,
     summary = summary.withColumn("_offset", F.sum("_cnt").over(w) - F.col("_cnt")).select(
         F.col("_pid").alias("_spid"), *[F.col(g).alias(r) for g, r in renamed.items()],
         "_first_seq", "_offset")
-    if summary.count() <= _BROADCAST_SUMMARY_ROWS:
-        summary = F.broadcast(summary)
     cond = [F.col("_pid") == F.col("_spid")] + [
         F.col(g).eqNullSafe(F.col(r)) for g, r in renamed.items()]
     joined = ordered.join(summary, on=cond, how="inner")
