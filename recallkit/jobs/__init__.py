@@ -20,7 +20,7 @@ DEFAULT_AS_OF = datetime.date(2024, 1, 10)
 DEFAULT_RANGE = (datetime.date(2023, 2, 1), datetime.date(2023, 3, 31))
 
 
-def reference_sql(name: str) -> str:
+def report_sql(name: str) -> str:
     """The SQL statement stating what report ``name`` returns."""
     return resources.files("recallkit.jobs").joinpath("sql", f"{name}.sql").read_text()
 
