@@ -138,3 +138,13 @@ def republished_month_changes(spark: SparkSession, tables_dir: str) -> DataFrame
 def status_changes_between_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recalls whose status changed between first and latest landed version."""
     return versions.status_changes(recall_records(spark, tables_dir))
+
+
+def open_recall_backlog_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recalls opened, closed and still open at each month end."""
+    return reports.open_recall_backlog_by_month(recall_records(spark, tables_dir))
+
+
+def recall_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status changes between consecutive landed versions of recalls."""
+    return reports.recall_status_transitions(recall_records(spark, tables_dir))

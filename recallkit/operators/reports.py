@@ -360,3 +360,49 @@ def reason_term_counts(records: DataFrame) -> DataFrame:
         "term", "recall_number").agg(_count().alias("n"))
     return per_recall.groupBy("term").agg(_count().alias("recalls"),
                                           F.sum("n").alias("occurrences"))
+
+
+def open_recall_backlog_by_month(records: DataFrame) -> DataFrame:
+    """Per calendar month: recalls opened, recalls closed, and recalls open at month end.
+
+    Counted are current recalls with a valid initiation date whose
+    termination (if valid) is not in an earlier month.  A recall is open at
+    the end of month M when it was initiated in M or before and not
+    terminated by the end of M.  Each recall adds one event in its initiation
+    month and one in its termination month, and a running sum over the
+    calendar gives the backlog: one aggregation per month, never a
+    recall-by-month expansion.
+    """
+    cur = current_view(records, ["recall_initiation_date", "termination_date"]).where(
+        F.col("recall_initiation_date").isNotNull())
+    opened = F.trunc("recall_initiation_date", "MM")
+    closed = F.trunc("termination_date", "MM")
+    counted = cur.where(F.col("termination_date").isNull() | (closed >= opened))
+    deltas = counted.select(opened.alias("month"), F.lit(1).alias("o"), F.lit(0).alias("c")).unionByName(
+        counted.where(F.col("termination_date").isNotNull()).select(
+            closed.alias("month"), F.lit(0).alias("o"), F.lit(1).alias("c")))
+    per_month = deltas.groupBy("month").agg(F.sum("o").alias("opened"), F.sum("c").alias("closed"))
+    calendar = per_month.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).select(
+        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    series = calendar.join(per_month, "month", "left").select(
+        "month", F.coalesce("opened", F.lit(0)).cast("long").alias("opened"),
+        F.coalesce("closed", F.lit(0)).cast("long").alias("closed"))
+    running = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return series.withColumn("backlog", F.sum(F.col("opened") - F.col("closed")).over(running))
+
+
+def recall_status_transitions(records: DataFrame) -> DataFrame:
+    """Counts of status changes between consecutive landed versions of each recall.
+
+    A version is a recall's rows at one landed time (its status the greatest
+    status text among them).  Windows are partitioned by recall number, so
+    each holds only that recall's few versions.
+    """
+    versions = records.groupBy("recall_number", "landed_at").agg(F.max("status").alias("status"))
+    w = Window.partitionBy("recall_number").orderBy("landed_at")
+    steps = versions.select("recall_number", F.lag("status").over(w).alias("from_status"),
+                            F.col("status").alias("to_status"),
+                            F.row_number().over(w).alias("_n"))
+    changed = steps.where((F.col("_n") > 1) & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+    return changed.groupBy("from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("transitions"), F.countDistinct("recall_number").alias("recalls"))
