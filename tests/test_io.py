@@ -168,3 +168,32 @@ def test_rank_within_groups_matches_row_number(spark):
         items.sort()
         assert [rank for rank, _ in items] == list(range(len(items)))
         assert [k for _, k in items] == sorted(k for _, k in items)
+
+
+def test_publish_copies_only_new_and_grown_months(spark, scratch):
+    from recallkit.plans.publishing import publish_staged
+
+    staged, published = os.path.join(scratch, "staged"), os.path.join(scratch, "published")
+    for root, sizes in ((staged, {"m1.json": 3, "m2.json": 5, "m3.json": 2}),
+                        (published, {"m2.json": 4, "m3.json": 2})):
+        os.makedirs(root)
+        for name, lines in sizes.items():
+            with open(os.path.join(root, name), "w") as f:
+                f.write("".join(f'[{{"n": {i}}}]\n' for i in range(lines)))
+    got = {r.path: r.decision for r in publish_staged(spark, staged, published).collect()}
+    assert got == {"m1.json": "new", "m2.json": "grown", "m3.json": "skip"}
+    assert spark.read.text(os.path.join(published, "m1.json")).count() == 3
+    assert spark.read.text(os.path.join(published, "m2.json")).count() == 5
+    again = {r.path: r.decision for r in publish_staged(spark, staged, published).collect()}
+    assert again["m3.json"] == "skip"
+
+
+def test_publish_into_missing_store(spark, scratch):
+    from recallkit.plans.publishing import publish_staged
+
+    staged = os.path.join(scratch, "staged")
+    os.makedirs(staged)
+    with open(os.path.join(staged, "m1.json"), "w") as f:
+        f.write("[]\n")
+    got = {r.path: r.decision for r in publish_staged(spark, staged, os.path.join(scratch, "none")).collect()}
+    assert got == {"m1.json": "new"}
