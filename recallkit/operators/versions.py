@@ -85,10 +85,14 @@ def duplicate_counts(df: DataFrame, version: Sequence[str] = ("batch_name", "lan
 def republished_changes(records: DataFrame) -> DataFrame:
     """How each republished batch's latest version differs from its first.
 
-    Versions are rows sharing ``batch_name`` and ``landed_at``.  Work is done on
-    (batch, version, recall) triples, never on pairs of rows.
+    Versions are rows sharing ``batch_name`` and ``landed_at``.  The landed
+    rows are reduced once, to one count per (batch, version, recall); version
+    sizes and recall sets both come from that table, so the raw rows are
+    scanned and shuffled a single time and no pair of rows is ever formed.
     """
-    versions = records.groupBy("batch_name", "landed_at").agg(F.count(F.lit(1)).alias("_rows"))
+    members = records.groupBy("batch_name", "landed_at", "recall_number").agg(
+        F.count(F.lit(1)).alias("_n"))
+    versions = members.groupBy("batch_name", "landed_at").agg(F.sum("_n").alias("_rows"))
     bounds = versions.groupBy("batch_name").agg(
         F.count(F.lit(1)).alias("versions"),
         F.min("landed_at").alias("first_landed_at"),
@@ -96,19 +100,17 @@ def republished_changes(records: DataFrame) -> DataFrame:
         F.min(F.struct("landed_at", "_rows")).getField("_rows").alias("first_rows"),
         F.max(F.struct("landed_at", "_rows")).getField("_rows").alias("last_rows"),
     ).where(F.col("versions") >= 2)
-    members = records.select("batch_name", "landed_at", "recall_number").where(
-        F.col("recall_number").isNotNull()).distinct()
-    tagged = members.join(bounds.select("batch_name", "first_landed_at", "last_landed_at"),
-                          "batch_name").select(
+    tagged = members.where(F.col("recall_number").isNotNull()).join(
+        bounds.select("batch_name", "first_landed_at", "last_landed_at"), "batch_name").select(
         "batch_name", "recall_number",
-        (F.col("landed_at") == F.col("first_landed_at")).alias("_in_first"),
-        (F.col("landed_at") == F.col("last_landed_at")).alias("_in_last"),
-    ).where(F.col("_in_first") | F.col("_in_last"))
+        (F.col("landed_at") == F.col("first_landed_at")).cast("int").alias("_in_first"),
+        (F.col("landed_at") == F.col("last_landed_at")).cast("int").alias("_in_last"),
+    ).where((F.col("_in_first") == 1) | (F.col("_in_last") == 1))
     per_recall = tagged.groupBy("batch_name", "recall_number").agg(
-        F.max(F.col("_in_first").cast("int")).alias("f"), F.max(F.col("_in_last").cast("int")).alias("l"))
+        F.max("_in_first").alias("f"), F.max("_in_last").alias("l"))
     diff = per_recall.groupBy("batch_name").agg(
-        F.sum(F.when((F.col("l") == 1) & (F.col("f") == 0), 1).otherwise(0)).cast("long").alias("new_recalls"),
-        F.sum(F.when((F.col("f") == 1) & (F.col("l") == 0), 1).otherwise(0)).cast("long").alias("dropped_recalls"),
+        F.count(F.when((F.col("l") == 1) & (F.col("f") == 0), 1)).alias("new_recalls"),
+        F.count(F.when((F.col("f") == 1) & (F.col("l") == 0), 1)).alias("dropped_recalls"),
     )
     return bounds.join(diff, "batch_name", "left").select(
         "batch_name", F.col("versions").cast("int").alias("versions"),
