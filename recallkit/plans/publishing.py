@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,21 +13,43 @@ from recallkit.sources.manifest import scan_file_manifest
 
 def month_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Bytes per month file below ``root``; a month written as a folder of parts is summed."""
-    base = root.removeprefix("file:").rstrip("/") + "/"
-    inside = F.substring(F.regexp_replace(F.col("path"), "^file:", ""), len(base) + 1, 1 << 30)
     return scan_file_manifest(spark, root).select(
-        F.substring_index(inside, "/", 1).alias("path"), "length").groupBy("path").agg(
+        _month_of(F.col("path"), root).alias("path"), "length").groupBy("path").agg(
         F.sum("length").alias("length"))
 
 
-def publish_staged(spark: SparkSession, staged_root: str, published_root: str) -> DataFrame:
+def _month_of(path_column, root: str):
+    base = root.removeprefix("file:").rstrip("/") + "/"
+    inside = F.substring(F.regexp_replace(path_column, "^file:", ""), len(base) + 1, 1 << 30)
+    return F.substring_index(inside, "/", 1)
+
+
+def month_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records per month file of landing lines below ``root`` (one JSON array per line)."""
+    try:
+        lines = spark.read.option("recursiveFileLookup", "true").text(root)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], "path string, length long")
+        raise
+    return lines.select(_month_of(F.col("_metadata.file_path"), root).alias("path"),
+                        F.coalesce(F.json_array_length("value"), F.lit(0)).alias("n")).groupBy(
+        "path").agg(F.sum("n").cast("long").alias("length"))
+
+
+def publish_staged(spark: SparkSession, staged_root: str, published_root: str,
+                   measure: str = "bytes") -> DataFrame:
     """Decide per staged month file and copy the new and grown ones.
 
     A month is published when no published copy exists or the staged one is
-    strictly larger in bytes; an empty staged file is skipped.  A missing
-    published folder counts as empty.  Returns the decisions.
+    strictly larger, in bytes (``measure="bytes"``) or in records
+    (``measure="rows"``, for landing-line files); an empty staged file is
+    skipped.  Byte sizes are only comparable between files of the same
+    writer.  A missing published folder counts as empty.  Returns the
+    decisions.
     """
-    decisions = compare_manifests(month_sizes(spark, staged_root),
-                                  month_sizes(spark, published_root), ["path"]).checkpoint()
+    size = {"bytes": month_sizes, "rows": month_records}[measure]
+    decisions = compare_manifests(size(spark, staged_root), size(spark, published_root),
+                                  ["path"]).checkpoint()
     publish_months(spark, decisions, staged_root, published_root)
     return decisions

@@ -197,3 +197,18 @@ def test_publish_into_missing_store(spark, scratch):
         f.write("[]\n")
     got = {r.path: r.decision for r in publish_staged(spark, staged, os.path.join(scratch, "none")).collect()}
     assert got == {"m1.json": "new"}
+
+
+def test_publish_by_record_count(spark, scratch):
+    from recallkit.plans.publishing import publish_staged
+
+    staged, published = os.path.join(scratch, "staged"), os.path.join(scratch, "published")
+    os.makedirs(staged)
+    os.makedirs(published)
+    with open(os.path.join(staged, "m1.json"), "w") as f:
+        f.write('[{"n": 1}, {"n": 2}]\n[{"n": 3}]\n')
+    with open(os.path.join(published, "m1.json"), "w") as f:
+        f.write('[{"n": 1, "padding": "a much longer published line"}, {"n": 2}]\n')
+    got = {r.path: r.decision for r in publish_staged(spark, staged, published, measure="rows").collect()}
+    assert got == {"m1.json": "grown"}
+    assert spark.read.text(os.path.join(published, "m1.json")).count() == 2
