@@ -23,16 +23,22 @@ def ingest_incremental(spark: SparkSession, landing: str, out: str, checkpoint:
     """Curate newly landed or republished monthly files, then stop.
 
     Each micro-batch only names the batch files it touched.  Those months
-    are re-read whole from the landing folder (pruned to them), reduced to
+    are re-read whole from the landing folder, reduced to
     their current version, enriched and written over exactly their
     partitions of ``out``; months not touched keep their rows.  Replaying a
     micro-batch after a failure rewrites the same partitions with the same
     rows, so restarts never duplicate anything.
+
+    Land files partitioned by ``batch_name`` (``landing/batch_name=.../``) so
+    the re-read of the touched months prunes to their folders; a flat landing
+    folder also works but every micro-batch then scans all landed files.
     """
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        touched = batch.select("batch_name").distinct()
-        landed = spark.read.schema(LANDED_SCHEMA).parquet(landing).join(
-            F.broadcast(touched), "batch_name", "left_semi")
+        # The month names a micro-batch touched are bounded by the calendar, so
+        # they are brought to the driver and used as a partition filter.
+        touched = [r[0] for r in batch.select("batch_name").distinct().collect()]
+        landed = spark.read.schema(LANDED_SCHEMA).parquet(landing).where(
+            F.col("batch_name").isin(touched))
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
