@@ -2,60 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from recallkit.schema import HIGH_RISK_CLASS
 from recallkit.streaming.common import landed_stream, run_available
 
 ALERT_SCHEMA = "recall_number string, first_landed_at timestamp, recalling_firm string, batch_name string"
-STATE_SCHEMA = "alerted boolean"
-
-
-def _first_alert(key, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit the earliest high-risk row of a recall unless it was alerted before."""
-    if state.exists:
-        for _ in rows:
-            pass
-        return
-    best = None
-    for chunk in rows:
-        top = chunk.sort_values(["landed_at", "recalling_firm", "batch_name"],
-                                na_position="first").head(1)
-        if best is None or top["landed_at"].iloc[0] < best["landed_at"].iloc[0]:
-            best = top
-    if best is None:
-        return
-    state.update((True,))
-    yield pd.DataFrame({
-        "recall_number": [key[0]],
-        "first_landed_at": best["landed_at"].tolist(),
-        "recalling_firm": best["recalling_firm"].tolist(),
-        "batch_name": best["batch_name"].tolist(),
-    })
+
+
+def first_high_risk_rows(rows: DataFrame) -> DataFrame:
+    """Per recall, its earliest high-risk row (ties: least firm, then batch; NULL first)."""
+    first = F.min(F.struct("landed_at", "recalling_firm", "batch_name"))
+    return rows.where(F.col("classification") == HIGH_RISK_CLASS).groupBy("recall_number").agg(
+        first.alias("f")).select(
+        "recall_number", F.col("f.landed_at").alias("first_landed_at"),
+        F.col("f.recalling_firm").alias("recalling_firm"), F.col("f.batch_name").alias("batch_name"))
+
+
+def read_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """The alerts written so far (empty before the first alert)."""
+    try:
+        return spark.read.schema(ALERT_SCHEMA).parquet(out)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], ALERT_SCHEMA)
+        raise
 
 
 def stream_high_risk_alerts(spark: SparkSession, landing: str, out: str, checkpoint: str,
                             max_files_per_trigger: int | None = None) -> None:
     """Append first-time high-risk alerts to ``out``, then stop.
 
-    State holds one flag per alerted recall number in the checkpointed state
-    store, so repeats, later versions and restarts never alert twice.  Rows
-    arrive in landing order, so the first micro-batch holding a recall's
-    high-risk rows holds its earliest one.
+    The alert table itself is the state of recalls already alerted.  Each
+    micro-batch is reduced (map-side) to one candidate per recall, and only
+    candidates absent from the alert table are appended.  Rows arrive in
+    landing order, so a recall's first candidate is its earliest high-risk
+    row; repeats, later versions and a replayed micro-batch after a failure
+    all find the recall already alerted and add nothing.
     """
-    stream = landed_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
-    high = stream.where(F.col("classification") == HIGH_RISK_CLASS).select(
-        "recall_number", "landed_at", "recalling_firm", "batch_name")
-    alerts = high.groupBy("recall_number").applyInPandasWithState(
-        _first_alert, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    run_available(alerts.writeStream.format("parquet").option("path", out)
-                  .option("checkpointLocation", checkpoint).outputMode("append"))
-
-
-def read_alerts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out)
+    stream = landed_stream(spark, landing, max_files_per_trigger=max_files_per_trigger).select(
+        "recall_number", "classification", "landed_at", "recalling_firm", "batch_name")
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        candidates = first_high_risk_rows(batch)
+        seen = read_alerts(spark, out).select("recall_number")
+        # Written to the checkpoint folder first: the anti-join reads ``out``,
+        # which the append below adds to.
+        fresh = candidates.join(seen, "recall_number", "left_anti").checkpoint()
+        fresh.write.mode("append").parquet(out)
+
+    run_available(stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
