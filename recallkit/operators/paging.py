@@ -12,17 +12,28 @@ def _order_cols(order_by: Sequence) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
 
 
-def page_slice(df: DataFrame, order_by: Sequence, skip: int = 0, limit: int = 100) -> DataFrame:
+# Pages ending beyond this row use the distributed rank instead of a top-k sort.
+TOP_K_PAGE_END = 100_000
+
+
+def page_slice(df: DataFrame, order_by: Sequence, skip: int = 0, limit: int = 100,
+               top_k_page_end: int = TOP_K_PAGE_END) -> DataFrame:
     """Rows ``skip+1 .. skip+limit`` of the stable order, with a 1-based ``position``.
 
-    Uses a top-(skip+limit) sort per partition, so memory per task is bounded
-    by the page end and not by the table size.
+    A page ending within ``top_k_page_end`` rows uses a top-(skip+limit) sort
+    per partition.  A deeper page ranks all rows with
+    :func:`rank_within_groups` (range partitioning and per-task counts) and
+    keeps the page's ranks, so no task ever holds ``skip`` rows.
     """
     order = _order_cols(order_by)
-    page = df.orderBy(*order).offset(skip).limit(limit)
-    return page.withColumn(
-        "position", F.row_number().over(Window.orderBy(*order)).cast("long") + F.lit(skip)
-    )
+    if skip + limit <= top_k_page_end:
+        page = df.orderBy(*order).offset(skip).limit(limit)
+        return page.withColumn(
+            "position", F.row_number().over(Window.orderBy(*order)).cast("long") + F.lit(skip)
+        )
+    ranked = rank_within_groups(df.withColumn("_all", F.lit(0)), ["_all"], order_by, output="_rank")
+    return ranked.where(F.col("_rank").between(skip, skip + limit - 1)).select(
+        *df.columns, (F.col("_rank") + 1).alias("position"))
 
 
 def page_progress(df: DataFrame, page_size: int = 100, group: str = "batch_name") -> DataFrame:

@@ -212,3 +212,18 @@ def test_publish_by_record_count(spark, scratch):
     got = {r.path: r.decision for r in publish_staged(spark, staged, published, measure="rows").collect()}
     assert got == {"m1.json": "grown"}
     assert spark.read.text(os.path.join(published, "m1.json")).count() == 2
+
+
+def test_deep_page_matches_top_k_page(spark):
+    from recallkit.operators.paging import page_slice
+
+    df = spark.createDataFrame([(f"k{(i * 37) % 500:03d}", i % 3) for i in range(500)], "k string, v int")
+    shallow = page_slice(df, ["k", "v"], skip=120, limit=50).collect()
+    deep = page_slice(df, ["k", "v"], skip=120, limit=50, top_k_page_end=10).collect()
+
+    def by_position(rows):
+        return [(r.position, r.k, r.v) for r in sorted(rows, key=lambda r: r.position)]
+
+    assert by_position(shallow) == by_position(deep)
+    assert [p for p, _, _ in by_position(deep)] == list(range(121, 171))
+    assert page_slice(df, ["k"], skip=490, limit=50, top_k_page_end=10).count() == 10
