@@ -163,11 +163,14 @@ class ReplayTransport:
 
 
 def read_window(transport, endpoint: str, window_start: str, window_end: str,
-                page_size: int = 100, first_offset: int = 0, pause: float = 0.0):
+                page_size: int = 100, first_offset: int = 0, pause: float = 0.0,
+                end_statuses: tuple[int, ...] = (404,)):
     """Yield (skip, position, record) for every record of one window.
 
-    A page that holds no record (a 404 or an empty page) yields one
-    ``(skip, None, None)`` marker, so callers can count every page requested.
+    A status in ``end_statuses`` means "no more records" (the service answers
+    404 when nothing matches); any other non-200 status fails the read.  A
+    page that holds no record yields one ``(skip, None, None)`` marker, so
+    callers can count every page requested.
     """
     skip = transport.start_offset(endpoint, window_start, window_end, first_offset)
     if skip is None:
@@ -176,7 +179,7 @@ def read_window(transport, endpoint: str, window_start: str, window_end: str,
         status, body = transport.fetch(endpoint, window_start, window_end, skip, page_size)
         if pause:
             time.sleep(pause)
-        if status == 404:
+        if status in end_statuses:
             yield skip, None, None
             return
         if status != 200:
@@ -221,6 +224,8 @@ class RecallServiceReader(DataSourceReader):
         self.page_size = int(options.get("page_size", 100))
         self.first_offset = int(options.get("first_offset", 0))
         self.requests_per_minute = float(options.get("requests_per_minute", 200))
+        self.end_statuses = tuple(
+            int(code) for code in str(options.get("end_statuses", "404")).split(",") if code.strip())
 
     def _transport(self):
         if self.options.get("transport", "http") == "replay":
@@ -239,7 +244,7 @@ class RecallServiceReader(DataSourceReader):
             pause = len(self.windows) * 60.0 / self.requests_per_minute
         for skip, position, record in read_window(
                 transport, self.endpoint, partition.window_start, partition.window_end,
-                self.page_size, self.first_offset, pause):
+                self.page_size, self.first_offset, pause, self.end_statuses):
             record = record if isinstance(record, dict) else {}
             if position is None:
                 yield (self.endpoint, partition.window_start, partition.window_end, skip, None,
@@ -253,7 +258,8 @@ class RecallServiceDataSource(DataSource):
     """``spark.read.format("recall_service")`` over one report-date range.
 
     Options: ``start``, ``end`` (yyyyMMdd), ``endpoint``, ``page_size``,
-    ``first_offset``, ``requests_per_minute``, ``transport`` (``http`` or
+    ``first_offset``, ``requests_per_minute``, ``end_statuses`` (comma list of
+    statuses meaning "no more records", default ``404``), ``transport`` (``http`` or
     ``replay``), ``url`` and ``api_key_env`` for http, ``responses`` (path of
     stored responses) for replay.
     """

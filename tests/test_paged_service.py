@@ -140,3 +140,12 @@ def test_replay_fails_on_cut_off_body(spark, scratch):
     _stored_responses(spark, path, [(1, 0, 200, _page(0, 100)[:-5])])
     with pytest.raises(PySparkException):
         read_service(spark, "20240101", "20240131", responses_path=path).collect()
+
+
+def test_end_statuses_are_configurable():
+    service = FakeService(50, fail_at=0)
+    with pytest.raises(ServiceError):
+        list(read_window(service, "e", "20240101", "20240131"))
+    rows = list(read_window(FakeService(50, fail_at=0), "e", "20240101", "20240131",
+                            end_statuses=(404, 500)))
+    assert rows == [(0, None, None)]
