@@ -35,10 +35,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str, key: str
 
     ``edges`` links nodes to keys; nodes sharing a key are connected.  Each
     round sends every key the least label of its nodes and every node the
-    least label of its keys, until no label changes.  Both steps are
-    aggregations with map-side combining, so a key or node with very many
-    edges does not become one task's burden.  Labels are checkpointed to the
-    shared checkpoint folder to cut the lineage between rounds.
+    least label of its keys; then each node also takes its label's own label
+    (pointer jumping), which shortens long chains by about half per round.
+    Rounds repeat until no label changes.  All steps are aggregations with
+    map-side combining or joins on one row per node, so a key or node with
+    very many edges does not become one task's burden.  Labels are
+    checkpointed to the shared checkpoint folder to cut the lineage between
+    rounds.
     """
     labels = nodes.select(F.col(node), F.col(node).alias("label")).distinct()
     edges = edges.select(node, key).cache()
@@ -47,9 +50,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str, key: str
         rounds += 1
         key_labels = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("klabel"))
         offered = edges.join(key_labels, key).groupBy(node).agg(F.min("klabel").alias("offer"))
-        updated = labels.join(offered, node, "left").select(
-            node, F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_changed"))
+        spread = labels.join(offered, node, "left").select(
+            node, F.col("label").alias("old"),
+            F.least("label", F.coalesce("offer", "label")).alias("label"))
+        parents = spread.select(F.col(node).alias("label"), F.col("label").alias("grand"))
+        updated = spread.join(parents, "label", "left").select(
+            node, F.least("label", F.coalesce("grand", "label")).alias("label"), "old")
+        updated = updated.withColumn("_changed", F.col("label") < F.col("old")).drop("old")
         if rounds % checkpoint_every == 0:
             updated = updated.checkpoint()
         changed = updated.where(F.col("_changed")).count()

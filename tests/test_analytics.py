@@ -120,3 +120,17 @@ def test_firm_clusters_match_union_find(spark, tables):
         members[r].append(f)
     expected = {f: (min(members[r]), len(members[r])) for f, r in roots.items()}
     assert got == expected
+
+
+def test_components_of_a_long_chain(spark):
+    from recallkit.operators.entities import connected_components
+
+    n = 40
+    names = [f"n{i:02d}" for i in reversed(range(n))]
+    nodes = spark.createDataFrame([(x,) for x in names], "node string")
+    edges = spark.createDataFrame(
+        [(names[i], f"k{i}") for i in range(n - 1)] + [(names[i + 1], f"k{i}") for i in range(n - 1)]
+        + [("solo", "k-solo")], "node string, key string")
+    nodes = nodes.unionByName(spark.createDataFrame([("solo",)], "node string"))
+    got = {r.node: r.label for r in connected_components(nodes, edges, "node", "key").collect()}
+    assert got == {**{x: "n00" for x in names}, "solo": "solo"}
