@@ -31,3 +31,26 @@ def test_flagship_pushes_filter_and_prunes_columns(spark, tables_small):
     for unused in ("code_info", "product_quantity", "address_1", "batch_name", "landed_at"):
         assert unused not in read
     assert "Exchange" not in plan
+
+
+def test_hot_group_is_ranked_across_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from recallkit.operators.paging import rank_within_groups
+
+    # One group holds most rows, as one firm or month may in real data.
+    rows = [("hot", f"{i:05d}") for i in range(3000)] + [(f"g{i % 5}", f"{i:05d}") for i in range(200)]
+    df = spark.createDataFrame(rows, "g string, k string")
+    ranked = rank_within_groups(df, ["g"], ["k"], num_partitions=6)
+    spread = ranked.where(F.col("g") == "hot").select(F.spark_partition_id().alias("p")).distinct()
+    assert spread.count() > 1
+    hot = sorted((r["rank"], r.k) for r in ranked.where(F.col("g") == "hot").collect())
+    assert [r for r, _ in hot] == list(range(3000))
+    assert [k for _, k in hot] == sorted(k for _, k in hot)
+
+
+def test_firm_reports_combine_map_side(spark, tables_small):
+    from recallkit.jobs import reports
+
+    plan = plan_text(reports.firm_recall_counts(spark, tables_small))
+    assert "partial_count" in plan and "partial_max" in plan
