@@ -37,7 +37,7 @@ def month_records(spark: SparkSession, root: str) -> DataFrame:
         "path").agg(F.sum("n").cast("long").alias("length"))
 
 
-def publish_staged(spark: SparkSession, staged_root: str, published_root: str,
+def publish_if_larger(spark: SparkSession, staged_root: str, published_root: str,
                    measure: str = "bytes") -> DataFrame:
     """Decide per staged month file and copy the new and grown ones.
 

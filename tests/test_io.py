@@ -171,7 +171,7 @@ def test_rank_within_groups_matches_row_number(spark):
 
 
 def test_publish_copies_only_new_and_grown_months(spark, scratch):
-    from recallkit.plans.publishing import publish_staged
+    from recallkit.plans.publishing import publish_if_larger
 
     staged, published = os.path.join(scratch, "staged"), os.path.join(scratch, "published")
     for root, sizes in ((staged, {"m1.json": 3, "m2.json": 5, "m3.json": 2}),
@@ -180,27 +180,27 @@ def test_publish_copies_only_new_and_grown_months(spark, scratch):
         for name, lines in sizes.items():
             with open(os.path.join(root, name), "w") as f:
                 f.write("".join(f'[{{"n": {i}}}]\n' for i in range(lines)))
-    got = {r.path: r.decision for r in publish_staged(spark, staged, published).collect()}
+    got = {r.path: r.decision for r in publish_if_larger(spark, staged, published).collect()}
     assert got == {"m1.json": "new", "m2.json": "grown", "m3.json": "skip"}
     assert spark.read.text(os.path.join(published, "m1.json")).count() == 3
     assert spark.read.text(os.path.join(published, "m2.json")).count() == 5
-    again = {r.path: r.decision for r in publish_staged(spark, staged, published).collect()}
+    again = {r.path: r.decision for r in publish_if_larger(spark, staged, published).collect()}
     assert again["m3.json"] == "skip"
 
 
 def test_publish_into_missing_store(spark, scratch):
-    from recallkit.plans.publishing import publish_staged
+    from recallkit.plans.publishing import publish_if_larger
 
     staged = os.path.join(scratch, "staged")
     os.makedirs(staged)
     with open(os.path.join(staged, "m1.json"), "w") as f:
         f.write("[]\n")
-    got = {r.path: r.decision for r in publish_staged(spark, staged, os.path.join(scratch, "none")).collect()}
+    got = {r.path: r.decision for r in publish_if_larger(spark, staged, os.path.join(scratch, "none")).collect()}
     assert got == {"m1.json": "new"}
 
 
 def test_publish_by_record_count(spark, scratch):
-    from recallkit.plans.publishing import publish_staged
+    from recallkit.plans.publishing import publish_if_larger
 
     staged, published = os.path.join(scratch, "staged"), os.path.join(scratch, "published")
     os.makedirs(staged)
@@ -209,7 +209,7 @@ def test_publish_by_record_count(spark, scratch):
         f.write('[{"n": 1}, {"n": 2}]\n[{"n": 3}]\n')
     with open(os.path.join(published, "m1.json"), "w") as f:
         f.write('[{"n": 1, "padding": "a much longer published line"}, {"n": 2}]\n')
-    got = {r.path: r.decision for r in publish_staged(spark, staged, published, measure="rows").collect()}
+    got = {r.path: r.decision for r in publish_if_larger(spark, staged, published, measure="rows").collect()}
     assert got == {"m1.json": "grown"}
     assert spark.read.text(os.path.join(published, "m1.json")).count() == 2
 
