@@ -17,7 +17,7 @@ from pyspark.ml.feature import (
     StringIndexer,
     VectorAssembler,
 )
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,8 +115,13 @@ def termination_features(records: DataFrame) -> DataFrame:
     )
 
 
-def termination_pipeline(max_iter: int = 40, seed: int = 7) -> Pipeline:
-    """Class one-hot, hashed reason words and firm, breadth -> boosted trees on log days."""
+def termination_pipeline(num_trees: int = 30, max_depth: int = 6, seed: int = 7) -> Pipeline:
+    """Class one-hot, hashed reason words and firm, breadth -> random forest on log days.
+
+    A forest grows all its trees in the same passes over the data (one per
+    tree level), so training cost does not grow with the number of trees the
+    way sequential boosting does.
+    """
     stages = [
         StringIndexer(inputCol="class_label", outputCol="class_index", handleInvalid="keep"),
         OneHotEncoder(inputCols=["class_index"], outputCols=["class_vec"], handleInvalid="keep"),
@@ -125,8 +130,8 @@ def termination_pipeline(max_iter: int = 40, seed: int = 7) -> Pipeline:
         FeatureHasher(inputCols=["firm"], outputCol="firm_vec", numFeatures=1 << 10),
         VectorAssembler(inputCols=["class_vec", "reason_tf", "firm_vec", "breadth", "nationwide"],
                         outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="log_days", maxIter=max_iter, maxDepth=5,
-                     seed=seed),
+        RandomForestRegressor(featuresCol="features", labelCol="log_days", numTrees=num_trees,
+                              maxDepth=max_depth, seed=seed),
     ]
     return Pipeline(stages=stages)
 
