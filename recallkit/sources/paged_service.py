@@ -126,15 +126,23 @@ class ReplayTransport:
     def _window(self, endpoint, window_start, window_end) -> dict[int, tuple[int, str | None]]:
         key = (endpoint, window_start, window_end)
         if key not in self._cache:
+            import pyarrow as pa
             import pyarrow.compute as pc
             import pyarrow.dataset as ds
 
-            data = ds.dataset(self.path.removeprefix("file:"), format="parquet")
+            # Hive-style folders (endpoint=/window_start=) let each task read
+            # only its own window; a single file is filtered by row groups.
+            data = ds.dataset(self.path.removeprefix("file:"), format="parquet", partitioning="hive")
+
+            def text(name):
+                # Partition folders may have been read back as numbers.
+                return pc.field(name).cast(pa.string())
+
             table = data.to_table(
                 columns=["request_id", "crawl_id", "skip", "requested_at", "http_status", "body"],
-                filter=(pc.field("endpoint") == endpoint)
-                & (pc.field("window_start") == window_start)
-                & (pc.field("window_end") == window_end),
+                filter=(text("endpoint") == endpoint)
+                & (text("window_start") == window_start)
+                & (text("window_end") == window_end),
             ).to_pylist()
             started: dict[int, object] = {}
             for row in table:

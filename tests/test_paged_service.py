@@ -149,3 +149,12 @@ def test_end_statuses_are_configurable():
     rows = list(read_window(FakeService(50, fail_at=0), "e", "20240101", "20240131",
                             end_statuses=(404, 500)))
     assert rows == [(0, None, None)]
+
+
+def test_replay_from_store_partitioned_by_window(spark, scratch):
+    flat, parted = os.path.join(scratch, "flat"), os.path.join(scratch, "parted")
+    _stored_responses(spark, flat, [(1, 0, 200, _page(0, 100)), (1, 100, 200, _page(100, 30))])
+    spark.read.parquet(flat).write.partitionBy("endpoint", "window_start").parquet(parted)
+    rows = read_service(spark, "20240101", "20240131", responses_path=parted).where(
+        "position IS NOT NULL").collect()
+    assert len(rows) == 130
