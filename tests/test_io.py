@@ -78,6 +78,7 @@ def test_json_pages_append_adds_lines(spark, scratch):
 
 
 def test_malformed_landing_line_fails(spark, scratch):
+    # The broken lines below are made up for the test.
     path = os.path.join(scratch, "bad")
     os.makedirs(path)
     with open(os.path.join(path, "part.txt"), "w") as f:

@@ -136,6 +136,7 @@ def test_replay_uses_latest_crawl_and_latest_retry(spark, scratch):
 
 
 def test_replay_fails_on_cut_off_body(spark, scratch):
+    # A body cut short on purpose, made up for the test.
     path = os.path.join(scratch, "responses")
     _stored_responses(spark, path, [(1, 0, 200, _page(0, 100)[:-5])])
     with pytest.raises(PySparkException):

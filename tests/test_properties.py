@@ -35,6 +35,7 @@ def test_pages_then_lines_is_lossless(spark, rows):
 
 
 def test_bodies_without_results_give_no_rows(spark):
+    # Invalid and cut-off bodies below are made up for the test.
     bodies = ['{"results": []}', '{"error": 1}', "oops", None, '{"results": [{"recall_number": "a"},',
               '[{"recall_number": "x"}]', '{"results": [{"recall_number": "b"}, {"city": "C"}]}']
     df = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
