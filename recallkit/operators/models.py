@@ -72,9 +72,9 @@ def classification_pipeline(smoothing: float = 1.0) -> Pipeline:
     return Pipeline(stages=stages)
 
 
-def fit_classification_model(records: DataFrame, model_path: str | None = None) -> PipelineModel:
-    """Fit on the training recalls only; save to ``model_path`` when given."""
-    train = labelled_recalls(records).where(~F.col("held_out"))
+def fit_classification_model(labelled: DataFrame, model_path: str | None = None) -> PipelineModel:
+    """Fit on the training rows of :func:`labelled_recalls` only; save when a path is given."""
+    train = labelled.where(~F.col("held_out"))
     model = classification_pipeline().fit(train)
     if model_path is not None:
         model.write().overwrite().save(model_path)
