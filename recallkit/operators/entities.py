@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from recallkit.functions import int32_text
 from recallkit.operators.versions import current_recalls
+from recallkit.session import checkpointed
 
 
 LINK_COLUMNS = ["recalling_firm", "event_id", "address_1", "postal_code"]
@@ -58,7 +59,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str, key: str
             node, F.least("label", F.coalesce("grand", "label")).alias("label"), "old")
         updated = updated.withColumn("_changed", F.col("label") < F.col("old")).drop("old")
         if rounds % checkpoint_every == 0:
-            updated = updated.checkpoint()
+            updated = checkpointed(updated)
         changed = updated.where(F.col("_changed")).count()
         labels = updated.drop("_changed")
         if changed == 0:

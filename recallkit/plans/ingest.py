@@ -14,6 +14,7 @@ from recallkit.operators.periods import previous_month_bounds
 from recallkit.schema import ALL_RECORD_FIELDS
 from recallkit.sinks.json_pages import write_json_pages
 from recallkit.sources.json_files import scan_json_pages
+from recallkit.session import checkpointed
 
 INGEST_SCHEMA = "month date, pages int, fetched bigint, stored bigint, decision string"
 
@@ -62,7 +63,7 @@ def ingest_month(spark: SparkSession, as_of, read_month: Callable[[str, str], Da
     """
     first, last = previous_month_bounds(as_of)
     file_name = batch_file_name(first, prefix)
-    fetched_rows = read_month(first.strftime("%Y%m%d"), last.strftime("%Y%m%d")).checkpoint()
+    fetched_rows = checkpointed(read_month(first.strftime("%Y%m%d"), last.strftime("%Y%m%d")))
     summary = fetched_rows.agg(
         F.countDistinct("skip").alias("pages"),
         F.count("position").alias("fetched")).first()

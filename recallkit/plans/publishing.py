@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from recallkit.operators.publishing import compare_manifests
 from recallkit.sinks.publish import publish_months
 from recallkit.sources.manifest import scan_file_manifest
+from recallkit.session import checkpointed
 
 
 def month_sizes(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +50,7 @@ def publish_if_larger(spark: SparkSession, staged_root: str, published_root: str
     decisions.
     """
     size = {"bytes": month_sizes, "rows": month_records}[measure]
-    decisions = compare_manifests(size(spark, staged_root), size(spark, published_root),
-                                  ["path"]).checkpoint()
+    decisions = checkpointed(compare_manifests(size(spark, staged_root),
+                                               size(spark, published_root), ["path"]))
     publish_months(spark, decisions, staged_root, published_root)
     return decisions

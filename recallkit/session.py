@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC dates, adaptive execution with skew
 # handling, and no web UI.
@@ -59,3 +59,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the checkpoint root for one job run."""
     root = checkpoint_root(spark)
     return os.path.join(root, "work", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back (reliable checkpoint).
+
+    Cuts the lineage so later steps and retried tasks read the stored copy
+    instead of recomputing it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

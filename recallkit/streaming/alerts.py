@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from recallkit.schema import HIGH_RISK_CLASS
 from recallkit.streaming.common import landed_stream, run_available
+from recallkit.session import checkpointed
 
 ALERT_SCHEMA = "recall_number string, first_landed_at timestamp, recalling_firm string, batch_name string"
 
@@ -50,7 +51,7 @@ def stream_high_risk_alerts(spark: SparkSession, landing: str, out: str, checkpo
         seen = read_alerts(spark, out).select("recall_number")
         # Written to the checkpoint folder first: the anti-join reads ``out``,
         # which the append below adds to.
-        fresh = candidates.join(seen, "recall_number", "left_anti").checkpoint()
+        fresh = checkpointed(candidates.join(seen, "recall_number", "left_anti"))
         fresh.write.mode("append").parquet(out)
 
     run_available(stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from recallkit.functions import compact_date
 from recallkit.streaming.common import landed_stream, run_available
+from recallkit.session import checkpointed
 
 
 def _overwrite_partitions(df: DataFrame, out: str, partition: str) -> None:
@@ -45,7 +46,7 @@ def stream_batch_counts(spark: SparkSession, landing: str, out: str, checkpoint:
             "left_anti").unionByName(updates)
         # The merged rows are read from ``out`` itself, so they are written to the
         # shared checkpoint folder first; the overwrite then reads that copy.
-        _overwrite_partitions(merged.checkpoint(eager=True), out, "batch_name")
+        _overwrite_partitions(checkpointed(merged), out, "batch_name")
 
     run_available(per_recall.writeStream.outputMode("update").foreachBatch(apply)
                   .option("checkpointLocation", checkpoint))
