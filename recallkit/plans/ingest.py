@@ -38,8 +38,9 @@ def stored_month_rows(spark: SparkSession, landed: DataFrame | None, published_r
     records of the batch's latest version."""
     try:
         return scan_json_pages(spark, os.path.join(published_root, file_name)).count()
-    except AnalysisException:
-        pass
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
     if landed is None:
         return 0
     batch = landed.where(F.col("batch_name") == file_name)
