@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +37,14 @@ def stream_batch_counts(spark: SparkSession, landing: str, out: str, checkpoint:
         F.count(F.lit(1)).alias("rows"), F.max("landed_at").alias("last_landed_at"))
 
     def apply(updates: DataFrame, epoch_id: int) -> None:
-        touched = updates.select("batch_name").distinct()
+        # The batch files a micro-batch touched are bounded by the calendar;
+        # as a partition filter they limit the re-read to those folders.
+        touched = [r[0] for r in updates.select("batch_name").distinct().collect()]
         try:
-            stored = spark.read.parquet(out).join(F.broadcast(touched), "batch_name", "left_semi")
-        except Exception:
+            stored = spark.read.parquet(out).where(F.col("batch_name").isin(touched))
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+                raise
             stored = None
         merged = updates if stored is None else stored.join(
             updates.select("batch_name", "recall_number"), ["batch_name", "recall_number"],
