@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from recallkit.operators import publishing, service
 from recallkit.operators.periods import batch_month
+from recallkit.session import checkpointed
+from recallkit.sinks.publish import publish_months
 from recallkit.sources import paged_service
 from recallkit.sources.tables import api_responses, file_listing, recall_records
 
@@ -83,6 +85,18 @@ def reconcile_service_with_landed(spark: SparkSession, tables_dir: str,
         F.when(F.col("s") == 1, "service_only").otherwise("landed_only").alias("side"))
 
 
-def publish_staged_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish decision for each staged monthly file of the object listing."""
-    return publishing.staged_file_decisions(file_listing(spark, tables_dir))
+def publish_staged_files(spark: SparkSession, tables_dir: str, staged_root: str | None = None,
+                         published_root: str | None = None) -> DataFrame:
+    """Publish decision for each staged monthly file of the object listing.
+
+    With ``staged_root`` and ``published_root``, staged files decided
+    ``new`` or ``grown`` are also copied from ``<staged_root>/<folder>/<path>``
+    to ``<published_root>/<folder>/<path>``; skipped months are left alone.
+    """
+    decisions = publishing.staged_file_decisions(file_listing(spark, tables_dir))
+    if staged_root is None or published_root is None:
+        return decisions
+    decisions = checkpointed(decisions)
+    publish_months(spark, decisions.withColumn("_file", F.concat_ws("/", "folder", "path")),
+                   staged_root, published_root, path_column="_file")
+    return decisions

@@ -228,3 +228,26 @@ def test_deep_page_matches_top_k_page(spark):
     assert by_position(shallow) == by_position(deep)
     assert [p for p, _, _ in by_position(deep)] == list(range(121, 171))
     assert page_slice(df, ["k"], skip=490, limit=50, top_k_page_end=10).count() == 10
+
+
+def test_listing_decisions_copy_new_and_grown_files(spark, scratch):
+    from recallkit.jobs.service import publish_staged_files
+
+    t = datetime.datetime(2024, 1, 1)
+    tables, staged, published = (os.path.join(scratch, p) for p in ("tables", "staged", "published"))
+    spark.createDataFrame([
+        (1, "staged", "f", "recalls_2024_01.json", 10, t),
+        (2, "staged", "f", "recalls_2024_02.json", 10, t),
+        (3, "published", "f", "f/recalls_2024_02.json", 10, t),
+        (4, "staged", "f", "recalls_2024_03.json", 12, t),
+        (5, "published", "f", "f/recalls_2024_03.json", 11, t),
+    ], "file_id long, store string, folder string, path string, length long, modified_at timestamp"
+    ).write.parquet(os.path.join(tables, "file_listing.parquet"))
+    os.makedirs(os.path.join(staged, "f"))
+    for name in ("recalls_2024_01.json", "recalls_2024_02.json", "recalls_2024_03.json"):
+        with open(os.path.join(staged, "f", name), "w") as f:
+            f.write('[{"recall_number": "x"}]\n')
+    got = {r.path: r.decision for r in publish_staged_files(spark, tables, staged, published).collect()}
+    assert got == {"recalls_2024_01.json": "new", "recalls_2024_02.json": "skip",
+                   "recalls_2024_03.json": "grown"}
+    assert sorted(os.listdir(os.path.join(published, "f"))) == ["recalls_2024_01.json", "recalls_2024_03.json"]
