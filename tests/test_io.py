@@ -251,3 +251,13 @@ def test_listing_decisions_copy_new_and_grown_files(spark, scratch):
     assert got == {"recalls_2024_01.json": "new", "recalls_2024_02.json": "skip",
                    "recalls_2024_03.json": "grown"}
     assert sorted(os.listdir(os.path.join(published, "f"))) == ["recalls_2024_01.json", "recalls_2024_03.json"]
+
+
+def test_csv_without_schema_infers_types(spark, scratch):
+    df = spark.createDataFrame([("a", 3, D(2024, 1, 2)), ("b", -1, None)], "s string, i int, d date")
+    path = os.path.join(scratch, "csv")
+    write_csv(df, path)
+    back = scan_csv(spark, path)
+    types = dict(back.dtypes)
+    assert types["i"] == "int" and types["d"] == "date"
+    assert back.count() == 2

@@ -54,3 +54,19 @@ def test_firm_reports_combine_map_side(spark, tables_small):
 
     plan = plan_text(reports.firm_recall_counts(spark, tables_small))
     assert "partial_count" in plan and "partial_max" in plan
+
+
+def test_date_range_prunes_monthly_partitions(spark, scratch):
+    import datetime
+
+    from recallkit.operators.periods import filter_date_range
+    from recallkit.sinks.monthly import read_monthly, write_monthly
+
+    d = datetime.date
+    df = spark.createDataFrame([(d(2024, m, 5), m) for m in range(1, 13)], "report_date date, n int")
+    write_monthly(df, scratch)
+    picked = filter_date_range(read_monthly(spark, scratch), "2024-02-01", "2024-03-31")
+    plan = plan_text(picked)
+    pruned = plan[plan.index("PartitionFilters:"):].split("]")[0]
+    assert "report_year" in pruned and "report_month" in pruned
+    assert sorted(r.n for r in picked.collect()) == [2, 3]
