@@ -76,14 +76,18 @@ def weekly_initiation_counts(spark: SparkSession, landing: str, out: str, checkp
     """
     stream = landed_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     started = compact_date("recall_initiation_date")
+    # Windows run on the instant of the day's UTC midnight, so week starts do
+    # not depend on the session time zone (1970-01-05 was a Monday).
+    midnight = F.timestamp_seconds(F.unix_date(started).cast("long") * 86400)
     weeks = stream.where(started.isNotNull()).select(
-        F.window(started.cast("timestamp"), "7 days", startTime="4 days").start.alias("week"),
+        F.window(midnight, "7 days", startTime="4 days").start.alias("week"),
         "classification", "recall_number")
     counts = (weeks.dropDuplicates(["week", "classification", "recall_number"])
               .groupBy("week", "classification").agg(F.count(F.lit(1)).alias("recalls")))
 
     def apply(result: DataFrame, epoch_id: int) -> None:
-        result.select(F.to_date("week").alias("week_start"), "classification", "recalls").write.mode(
+        week_start = F.date_from_unix_date((F.unix_seconds("week") / 86400).cast("int"))
+        result.select(week_start.alias("week_start"), "classification", "recalls").write.mode(
             "overwrite").parquet(out)
 
     run_available(counts.writeStream.outputMode("complete").foreachBatch(apply)

@@ -86,3 +86,17 @@ def test_merging_the_same_rows_twice_changes_nothing(spark):
     assert sorted(once.collect()) == sorted(twice.collect())
     got = {r.recall_number: (r.status, r.versions) for r in twice.collect()}
     assert got == {"a": ("Terminated", 2), "b": ("Ongoing", 1)}
+
+
+def test_weeks_start_on_monday_in_any_time_zone(spark, scratch):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+        rows = landed(spark, [("a", "Class I", "x", "recalls_2024_01.json", T(2024, 2, 1))])
+        rows.withColumn("recall_initiation_date", F.lit("20240107")).write.parquet(landing)
+        counts.weekly_initiation_counts(spark, landing, out, ckpt)
+        got = [(r.week_start, r.recalls) for r in counts.read_weekly(spark, out).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [(datetime.date(2024, 1, 1), 1)]
