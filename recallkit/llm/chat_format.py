@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recallkit.llm.words import bind
+
 CONTROL = r"</?s>|\[/?INST\]"
 # A place for backslashes inside a control string: after "<" or "[".
 ESCAPABLE = r"(?<=<)(\\*)(?=/?s>)|(?<=\[)(\\*)(?=/?INST\])"
@@ -56,8 +58,7 @@ def parse_turns(rendered: Column) -> Column:
             unescape(F.get(pieces, i * 4 + 3)).alias("text")))
         return F.when(F.size(pieces) % 4 == 1, parsed)
 
-    # The one-element array binds the pieces, so they are cut once and not once per turn.
-    return F.get(F.transform(F.array(F.split(rendered, CONTROL)), turns), F.lit(0))
+    return bind(F.split(rendered, CONTROL), turns)
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def text_under_mask(formatted: Column, spans: Column) -> Column:
 
     Cuts four-byte code points, so each span costs its own length only.
     """
-    cut = F.transform(F.array(F.encode(formatted, "UTF-32")), lambda points: F.transform(
+    cut = bind(F.encode(formatted, "UTF-32"), lambda points: F.transform(
         spans, lambda s: unescape(F.decode(F.substring(
             points, (s["start"] * 4 + 1).cast("int"), (s["length"] * 4).cast("int")), "UTF-32"))))
-    return F.array_join(F.get(cut, F.lit(0)), "")
+    return F.array_join(cut, "")

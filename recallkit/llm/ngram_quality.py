@@ -13,19 +13,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recallkit.llm.words import word_array
+from recallkit.llm.words import bind, word_array
 
 BUCKETS = 1 << 16
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # Lowest mean log-ratio of a text that is kept.
-MIN_SCORE = -0.5
+MIN_SCORE = -0.25
 # Most trusted texts that are learned from.
 MAX_TRUSTED = 20_000
 
 
 def ngram_buckets(words: Column, buckets: int = BUCKETS) -> Column:
     """Buckets of each word and each pair of neighbours (the last word pairs with nothing)."""
+    # ``words`` must be bound or a plain column: it is read for each element.
     single = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(buckets)).cast("int"))
     pairs = F.transform(words, lambda w, i: F.pmod(
         F.xxhash64(w, F.get(words, i + 1)), F.lit(buckets)).cast("int"))
@@ -49,8 +50,8 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -
     """
     marked = docs.select("doc_id", "text").join(
         F.broadcast(trusted.select("doc_id", F.lit(1).alias("trusted"))), "doc_id", "left")
-    words = marked.select(F.coalesce("trusted", F.lit(0)).alias("trusted"), word_array(F.col("text")).alias("words"))
-    counts = words.select("trusted", F.explode(ngram_buckets(F.col("words"), buckets)).alias("bucket")).groupBy(
+    found = bind(word_array(F.col("text")), lambda words: ngram_buckets(words, buckets))
+    counts = marked.select(F.coalesce("trusted", F.lit(0)).alias("trusted"), F.explode(found).alias("bucket")).groupBy(
         "bucket").agg(F.count(F.lit(1)).alias("corpus"), F.sum("trusted").alias("target"))
     every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
     # At most ``buckets`` rows from here on.
@@ -65,20 +66,23 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -
                         .otherwise(weight).alias("weights"))
 
 
-def repeated_words(words: Column, grams: Column) -> Column:
+def repeated_words(words: Column) -> Column:
     """Words inside three-word windows that the text holds at least twice."""
-    def covered(order: Column) -> Column:
-        again = F.filter(order, lambda g, i: F.coalesce(
-            (g["gram"] == F.get(order, i + 1)["gram"]), F.lit(False)) | F.coalesce(
-            (g["gram"] == F.get(order, i - 1)["gram"]), F.lit(False)))
-        starts = F.sort_array(F.transform(again, lambda g: g["start"]))
-        return F.transform(F.array(starts), lambda at: F.aggregate(
-            F.transform(at, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(at, i + 1) - p, F.lit(3)))),
-            F.lit(0).cast("long"), lambda total, n: total + n))[0]
-
-    order = F.sort_array(F.transform(grams, lambda g, i: F.struct(g.alias("gram"), i.alias("start"))))
-    return F.when(F.size(F.array_distinct(grams)) == F.size(grams), F.lit(0).cast("long")).otherwise(
-        F.transform(F.array(order), covered)[0])
+    grams = F.slice(F.transform(words, lambda w, i: F.xxhash64(
+        w, F.get(words, i + 1), F.get(words, i + 2))), 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    in_order = lambda found: F.sort_array(F.transform(
+        found, lambda g, i: F.struct(g.alias("gram"), i.alias("start"))))
+    same = lambda a, b: F.coalesce(a["gram"] == b["gram"], F.lit(False))
+    starts = lambda order: F.sort_array(F.transform(
+        F.filter(order, lambda g, i: same(g, F.get(order, i + 1)) | same(g, F.get(order, i - 1))),
+        lambda g: g["start"]))
+    covered = lambda at: F.aggregate(
+        F.transform(at, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(at, i + 1) - p, F.lit(3)))),
+        F.lit(0).cast("long"), lambda total, n: total + n)
+    # Most texts repeat no window and need no sorting.
+    return bind(grams, lambda found: F.when(
+        F.size(F.array_distinct(found)) == F.size(found), F.lit(0).cast("long")).otherwise(
+        bind(in_order(found), lambda order: bind(starts(order), covered))))
 
 
 def quality_verdicts(docs: DataFrame, weights: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -91,23 +95,24 @@ def quality_verdicts(docs: DataFrame, weights: DataFrame, min_score: float = MIN
     of ``docs`` with these names are replaced, other columns stay.
     """
     text = F.coalesce("text", F.lit(""))
-    n = F.size("_words")
-    base = docs.withColumn("_words", word_array(F.col("text")))
-    grams = F.slice(F.transform("_words", lambda w, i: F.xxhash64(
-        w, F.get("_words", i + 1), F.get("_words", i + 2))), 1, F.greatest(n - 2, F.lit(0)))
     lines = F.filter(F.split(text, "\n"), lambda line: F.rlike(line, F.lit("[^\\x20\\x09-\\x0D]")))
-    base = base.withColumns({
-        "_grams": grams, "_lines": lines, "_buckets": ngram_buckets(F.col("_words"))})
-    total = F.aggregate("_buckets", F.lit(0.0), lambda s, b: s + F.get("_weights", b))
-    figures = base.withColumn("_weights", weights.scalar()).withColumns({
-        "n_words": n.cast("long"),
-        "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
+
+    def of_words(words: Column) -> Column:
+        ratio = bind(ngram_buckets(words), lambda found: F.aggregate(
+            found, F.lit(0.0), lambda s, b: s + F.get("_weights", b)) / F.size(found))
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            repeated_words(words).alias("n_repeat_words"),
+            F.when(F.size(words) > 0, ratio).alias("ratio"))
+
+    figures = docs.withColumn("_weights", weights.scalar()).withColumn(
+        "_figures", bind(word_array(F.col("text")), of_words)).drop("_weights")
+    n, repeated, ratio = (F.col(f"_figures.{c}") for c in ("n_words", "n_repeat_words", "ratio"))
+    failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n)
+    return figures.withColumns({
+        "n_words": n, "word_chars": F.col("_figures.word_chars"),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": repeated_words(F.col("_words"), F.col("_grams")),
-        "ratio": F.when(n > 0, total / F.size("_buckets")),
-    }).drop("_words", "_grams", "_lines", "_buckets", "_weights")
-    failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    judged = figures.withColumn("base_failed", failed)
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.coalesce("ratio", F.lit(0.0)) >= min_score))
+        "n_dup_lines": bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long"),
+        "n_repeat_words": repeated, "base_failed": failed, "ratio": ratio,
+        "kept": ~failed & (F.coalesce(ratio, F.lit(0.0)) >= min_score)}).drop("_figures")

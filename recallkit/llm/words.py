@@ -24,6 +24,16 @@ def word_array(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_GAP), "")
 
 
+def bind(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once for each row.
+
+    The optimizer may copy a column's expression to every place that reads it,
+    even into a function that runs for each array element.  A lambda's argument
+    is never copied.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 class BoundedMemo(dict):
     """Dictionary that computes missing values and starts afresh when it is full.
 
