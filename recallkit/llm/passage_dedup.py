@@ -9,11 +9,11 @@ a repeat, and each word it covers goes.
    bare hashes.
 2. Phrases around recurring anchors are counted exactly; what recurs is
    confirmed, with the document that holds it first.
-3. Documents are dealt into blocks.  Each block compiles one Aho-Corasick
-   automaton from the confirmed phrases that occur in it, one copy of each, and
-   streams all its documents through to find every occurrence.  Blocks have a
-   bounded size, and a phrase that very many documents share comes to a block
-   once.
+3. Documents are dealt into blocks of bounded size.  Each block compiles one
+   Aho-Corasick automaton from the anchors of the confirmed phrases it holds,
+   one copy of each, and streams all its documents through.  Around every
+   anchor that the automaton finds, the phrases are compared with the confirmed
+   ones.
 """
 
 from __future__ import annotations
@@ -24,11 +24,13 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from recallkit.llm.words import WordHashes, run_hashes, split_words
+from recallkit.session import work_dir
 
 PHRASE = 20
 ANCHOR = 10
@@ -90,9 +92,10 @@ def recurring_anchor_bits(docs: DataFrame, phrase: int, anchor: int) -> np.ndarr
 
 
 def repeated_phrases(docs: DataFrame, phrase: int = PHRASE, anchor: int = ANCHOR) -> DataFrame:
-    """(phrase, doc_id, start, first_doc): one place in each document that holds a recurring phrase.
+    """(doc_id, start, first_doc): one place in each document that holds a recurring phrase.
 
-    ``phrase`` is a 64-bit hash; first_doc is the smallest id that holds it.
+    Phrases are compared by 64-bit hashes; first_doc is the smallest id that
+    holds the phrase.
     """
     shared = docs.sparkSession.sparkContext.broadcast(recurring_anchor_bits(docs, phrase, anchor))
 
@@ -113,44 +116,72 @@ def repeated_phrases(docs: DataFrame, phrase: int = PHRASE, anchor: int = ANCHOR
                 [pa.array(columns[0].view(np.int64)), *(pa.array(c.astype(t)) for c, t in zip(
                     columns[1:], (np.int64, np.int32, np.int32)))], names=["phrase", "doc_id", "start", "times"])
 
-    places = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(
-        run, "phrase long, doc_id long, start int, times int")
+    # Written once: the count and the join both read it.
+    path = work_dir(docs.sparkSession, "phrases")
+    docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(
+        run, "phrase long, doc_id long, start int, times int").write.parquet(path)
+    places = docs.sparkSession.read.parquet(path)
     confirmed = places.groupBy("phrase").agg(
         F.sum("times").alias("times"), F.min("doc_id").alias("first_doc")).where("times > 1").drop("times")
-    return places.drop("times").join(confirmed, "phrase")
+    return places.join(confirmed, "phrase").select("doc_id", "start", "first_doc")
 
 
-class PhraseAutomaton:
-    """Aho-Corasick automaton over word numbers that finds phrases in documents."""
+class BlockWords(dict):
+    """Numbers the words of a block, equal exactly for equal words, and keeps their hashes."""
+
+    def __init__(self):
+        super().__init__()
+        self._hashes: list[int] = []
 
-    def __init__(self, phrase: int):
-        self.phrase, self._numbers, self._first = phrase, {}, []
-        self._machine = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self._hashes)
+        self._hashes.append(xxhash.xxh3_64_intdigest(word))
+        return number
 
-    def numbers(self, words: list[bytes]) -> tuple[int, ...]:
-        """Words as numbers, equal exactly for equal words."""
-        known = self._numbers
-        return tuple([known.setdefault(w, len(known)) for w in words])
+    def hashes(self) -> np.ndarray:
+        return np.array(self._hashes, np.uint64)
 
-    def add(self, words: tuple[int, ...], first_doc: int) -> None:
-        self._machine.add_word(words, len(self._first))
-        self._first.append(first_doc)
+
+class PhraseAutomaton:
+    """Finds the confirmed phrases of a block in its documents."""
+
+    def __init__(self, phrase: int, anchor: int, hashes: np.ndarray):
+        self._phrase, self._anchor, self._hashes = phrase, anchor, hashes
+        self._machine = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        self._known: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, words: tuple[int, ...], starts: np.ndarray, first_docs: np.ndarray) -> None:
+        """Add the phrases that start at ``starts`` of a document, each with the document it stands in first."""
+        hashes = self._hashes[np.array(words)]
+        runs = run_hashes(hashes, self._anchor)
+        around = starts[:, None] + np.arange(self._phrase - self._anchor + 1)
+        for at in np.unique(starts + runs[around].argmin(axis=1)).tolist():
+            self._machine.add_word(words[at:at + self._anchor], True)
+        self._known.append((run_hashes(hashes, self._phrase)[starts], first_docs))
 
     def compile(self) -> None:
-        self._first = np.array(self._first, np.int64)
+        phrases, first = (np.concatenate(part) for part in zip(*self._known))
+        self._phrases, at = np.unique(phrases, return_index=True)
+        self._first = first[at]
         self._machine.make_automaton()
 
     def repeats(self, doc_id: int, words: tuple[int, ...]) -> np.ndarray:
         """Which words of a document stand in a phrase that starts earlier."""
         covered = np.zeros(len(words) + 1, np.int64)
-        found = np.array(list(self._machine.iter(words)), np.int64).reshape(-1, 2)
+        found = np.array([end for end, _ in self._machine.iter(words)], np.int64) - self._anchor + 1
         if len(found):
+            starts = np.unique(found[:, None] - np.arange(self._phrase - self._anchor + 1))
+            starts = starts[(starts >= 0) & (starts <= len(words) - self._phrase)]
+            phrases = run_hashes(self._hashes[np.array(words)], self._phrase)[starts]
+            at = np.minimum(np.searchsorted(self._phrases, phrases), len(self._phrases) - 1)
+            known = self._phrases[at] == phrases
+            starts, at = starts[known], at[known]
             # The first occurrence of all is the first one in the first document.
-            earliest = np.zeros(len(found), bool)
-            earliest[np.unique(found[:, 1], return_index=True)[1]] = True
-            ends = found[~(earliest & (self._first[found[:, 1]] == doc_id)), 0] + 1
-            np.add.at(covered, ends - self.phrase, 1)
-            np.add.at(covered, ends, -1)
+            earliest = np.zeros(len(starts), bool)
+            earliest[np.unique(at, return_index=True)[1]] = True
+            starts = starts[~(earliest & (self._first[at] == doc_id))]
+            np.add.at(covered, starts, 1)
+            np.add.at(covered, starts + self._phrase, -1)
         return np.cumsum(covered)[:-1] > 0
 
 
@@ -180,21 +211,22 @@ def without_repeated_passages(docs: DataFrame, phrase: int = PHRASE, anchor: int
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = F.lit(int(size // BLOCK_BYTES) + 1)
     block = lambda: F.pmod(F.xxhash64(F.col("doc_id").cast("long")), blocks).alias("_block")
-    # Any one place serves as the text of a phrase; doc_id and start come from the same row.
-    phrases = repeated_phrases(docs, phrase, anchor).groupBy(block(), "phrase").agg(
-        F.first("doc_id").alias("doc_id"), F.first("start").alias("start"), F.first("first_doc").alias("first_doc"))
+    phrases = repeated_phrases(docs, phrase, anchor).withColumn("_block", block())
     schema = StructType([*docs.schema.fields, StructField("n_words", LongType()), StructField("n_removed", LongType())])
     names = docs.columns
 
     def locate(texts: pa.Table, wanted: pa.Table) -> pa.Table:
-        machine = PhraseAutomaton(phrase)
+        numbers = BlockWords()
         ids, column = texts["doc_id"].to_pylist(), texts["text"].to_pylist()
-        words = [machine.numbers(split_words(t)) for t in column]
-        place = dict(zip(ids, words))
-        for doc_id, start, first in zip(*(wanted[c].to_pylist() for c in ("doc_id", "start", "first_doc"))):
-            machine.add(place[doc_id][start:start + phrase], first)
+        words = [tuple(map(numbers.__getitem__, split_words(t))) for t in column]
         removed = [0] * len(ids)
         if wanted.num_rows:
+            machine, place = PhraseAutomaton(phrase, anchor, numbers.hashes()), dict(zip(ids, words))
+            wanted = wanted.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+            owners, starts, first = (wanted[c].to_numpy() for c in ("doc_id", "start", "first_doc"))
+            edges = np.flatnonzero(np.diff(owners, prepend=owners[0] - 1, append=owners[-1] + 1))
+            for begin, end in zip(edges, edges[1:]):
+                machine.add(place[int(owners[begin])], starts[begin:end].astype(np.int64), first[begin:end])
             machine.compile()
             for i, doc_id in enumerate(ids):
                 if doc_id is not None and len(words[i]) >= phrase:
