@@ -7,31 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recallkit.session import work_dir
+
 
 def _order_cols(order_by: Sequence) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
 
 
-# Pages ending beyond this row use the distributed rank instead of a top-k sort.
-TOP_K_PAGE_END = 100_000
-
-
-def page_slice(df: DataFrame, order_by: Sequence, skip: int = 0, limit: int = 100,
-               top_k_page_end: int = TOP_K_PAGE_END) -> DataFrame:
+def page_slice(df: DataFrame, order_by: Sequence, skip: int = 0, limit: int = 100) -> DataFrame:
     """Rows ``skip+1 .. skip+limit`` of the stable order, with a 1-based ``position``.
 
-    A page ending within ``top_k_page_end`` rows uses a top-(skip+limit) sort
-    per partition.  A deeper page ranks all rows with
-    :func:`rank_within_groups` (range partitioning and per-task counts) and
-    keeps the page's ranks, so no task ever holds ``skip`` rows.
+    Ranks all rows with :func:`rank_within_groups` and keeps the page's, so no
+    task ever holds ``skip`` rows, however deep the page is.
     """
-    order = _order_cols(order_by)
-    if skip + limit <= top_k_page_end:
-        page = df.orderBy(*order).offset(skip).limit(limit)
-        return page.withColumn(
-            "position", F.row_number().over(Window.orderBy(*order)).cast("long") + F.lit(skip)
-        )
-    ranked = rank_within_groups(df.withColumn("_all", F.lit(0)), ["_all"], order_by, output="_rank")
+    ranked = rank_within_groups(df, [], order_by, output="_rank")
     return ranked.where(F.col("_rank").between(skip, skip + limit - 1)).select(
         *df.columns, (F.col("_rank") + 1).alias("position"))
 
@@ -59,30 +48,37 @@ def page_progress(df: DataFrame, page_size: int = 100, group: str = "batch_name"
 
 
 def rank_within_groups(df: DataFrame, groups: Sequence[str], order_by: Sequence,
-                       output: str = "rank", num_partitions: int | None = None) -> DataFrame:
+                       output: str = "rank", num_partitions: int | None = None,
+                       spread_by: int | None = None) -> DataFrame:
     """Add a 0-based rank of each row inside its group, in ``order_by`` order.
 
     Rows are range-partitioned and sorted on (groups, order) so a large group
-    spreads over many tasks.  Each task reports how many rows of each group it
-    holds; prefix sums over those small counts give each task's starting rank,
-    and the rank is that offset plus the row's index inside the task.  Ties on
-    every sort key take adjacent ranks in any order.
-
-    The summary has at most one row per task and group it touches; adaptive
-    execution measures it after its stage and broadcasts it when it is small,
-    keeping a sort-merge join otherwise.
+    spreads over many tasks; ``spread_by`` limits the range keys to the groups
+    and that many order columns, which keeps long texts out of the boundaries.
+    Each task reports how many rows of each group it holds; prefix sums over
+    those small counts give each task's starting rank, and the rank is that
+    offset plus the row's index inside the task.  Ties on every sort key take
+    adjacent ranks in any order.
+
+    The numbered rows are written once to the shared work folder, and both the
+    counts and the ranks come from that copy: range boundaries are sampled, so
+    a second shuffle could deal the rows differently.
     """
+    spark = df.sparkSession
     keys = [F.col(g).asc_nulls_first() for g in groups] + _order_cols(order_by)
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_seq", F.monotonically_increasing_id())
-    )
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = keys if spread_by is None else keys[:len(groups) + spread_by]
+    path = work_dir(spark, "ranks")
+    (df.repartitionByRange(n, *ranges)
+     .sortWithinPartitions(*keys)
+     .withColumn("_pid", F.spark_partition_id())
+     .withColumn("_seq", F.monotonically_increasing_id())
+     .write.parquet(path))
+    ordered = spark.read.parquet(path)
     renamed = {g: f"_g{i}" for i, g in enumerate(groups)}
     summary = ordered.groupBy("_pid", *groups).agg(
         F.min("_seq").alias("_first_seq"), F.count(F.lit(1)).alias("_cnt"))
+    # One row per task and group it touches.
     w = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     summary = summary.withColumn("_offset", F.sum("_cnt").over(w) - F.col("_cnt")).select(
@@ -90,8 +86,7 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], order_by: Sequence,
         "_first_seq", "_offset")
     cond = [F.col("_pid") == F.col("_spid")] + [
         F.col(g).eqNullSafe(F.col(r)) for g, r in renamed.items()]
-    joined = ordered.join(summary, on=cond, how="inner")
-    return joined.select(
+    return ordered.join(summary, on=cond, how="inner").select(
         *df.columns,
         (F.col("_offset") + F.col("_seq") - F.col("_first_seq")).alias(output),
     )

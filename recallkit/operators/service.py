@@ -11,17 +11,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recallkit.functions import compact_date
-from recallkit.schema import ENVELOPE_SCHEMA
+from recallkit.schema import ENVELOPE_SCHEMA, RECORD_SCHEMA
+
+_END = "end of body"
 
 
 def is_json_object(body: str = "body") -> Column:
     """True when the text is a complete, valid JSON object."""
-    return F.coalesce(F.json_object_keys(F.col(body)).isNotNull(), F.lit(False))
+    return is_json(body) & F.coalesce(F.col(body).rlike(r"^\s*\{"), F.lit(False))
 
 
 def is_json(body: str = "body") -> Column:
-    """True when the text is complete, valid JSON of any kind."""
-    return F.coalesce(F.get_json_object(F.col(body), "$").isNotNull(), F.lit(False))
+    """True when the text is one complete, valid JSON value and nothing else.
+
+    The JSON functions stop after the first value.  Read as the first of two
+    array elements, a text with anything behind its value does not parse or
+    gives another number of elements.
+    """
+    listed = F.from_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{_END}"]')), "array<string>")
+    return F.coalesce((F.size(listed) == 2) & (F.get(listed, F.lit(1)) == _END), F.lit(False))
 
 
 def parse_envelope(df: DataFrame, body: str = "body", output: str = "envelope") -> DataFrame:
@@ -35,12 +43,12 @@ def unwrap_results(responses: DataFrame, body: str = "body",
     """One row per element of each body's ``results`` array.
 
     Adds ``position`` (0-based) and the record's fields; bodies without a
-    results array give no rows and never fail the job.
+    results array give no rows and never fail the job.  An element that is not
+    an object is a row without values.
     """
     parsed = parse_envelope(responses.select(*keep, body), body)
-    return parsed.select(
-        *keep, F.posexplode(F.col("envelope.results")).alias("position", "record")
-    ).select(*keep, F.col("position").cast("int").alias("position"), "record.*")
+    elements = parsed.select(*keep, F.posexplode(F.col("envelope.results")).alias("position", "element"))
+    return elements.withColumn("record", F.from_json("element", RECORD_SCHEMA)).select(*keep, F.col("position").cast("int").alias("position"), "record.*")
 
 
 def page_summaries(responses: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ ENVELOPE_SCHEMA = T.StructType([
             T.StructField("total", T.LongType(), True),
         ]), True),
     ]), True),
-    T.StructField("results", T.ArrayType(RECORD_SCHEMA), True),
+    T.StructField("results", T.ArrayType(T.StringType()), True),
     T.StructField("error", T.StructType([
         T.StructField("code", T.StringType(), True),
         T.StructField("message", T.StringType(), True),

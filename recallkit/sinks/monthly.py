@@ -21,7 +21,9 @@ def write_monthly(df: DataFrame, root: str, format: str = "parquet", column: str
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
+        # Neighbouring dates share a task, so a month is a few files and a large one still splits.
         (with_report_partition(df, column)
+         .repartitionByRange("report_year", "report_month", column)
          .write.mode("overwrite").partitionBy("report_year", "report_month")
          .format(format).save(root))
     finally:

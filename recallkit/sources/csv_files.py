@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recallkit.sinks.csv_files import like_marker
+
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              null_value: str = "") -> DataFrame:
@@ -21,4 +24,9 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
         reader = reader.schema(schema).option("enforceSchema", "false")
     else:
         reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    read = reader.csv(path)
+    if null_value:
+        text = [f.name for f in read.schema.fields if isinstance(f.dataType, T.StringType)]
+        read = read.withColumns({c: F.when(like_marker(F.col(c), null_value), F.substring(c, 2, 2**31 - 1)).otherwise(
+            F.col(c)) for c in text})
+    return read

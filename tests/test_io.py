@@ -215,19 +215,68 @@ def test_publish_by_record_count(spark, scratch):
     assert spark.read.text(os.path.join(published, "m1.json")).count() == 2
 
 
-def test_deep_page_matches_top_k_page(spark):
+def test_pages_follow_the_whole_order(spark):
     from recallkit.operators.paging import page_slice
 
     df = spark.createDataFrame([(f"k{(i * 37) % 500:03d}", i % 3) for i in range(500)], "k string, v int")
-    shallow = page_slice(df, ["k", "v"], skip=120, limit=50).collect()
-    deep = page_slice(df, ["k", "v"], skip=120, limit=50, top_k_page_end=10).collect()
+    page = page_slice(df, ["k", "v"], skip=120, limit=50).collect()
 
     def by_position(rows):
         return [(r.position, r.k, r.v) for r in sorted(rows, key=lambda r: r.position)]
 
-    assert by_position(shallow) == by_position(deep)
-    assert [p for p, _, _ in by_position(deep)] == list(range(121, 171))
-    assert page_slice(df, ["k"], skip=490, limit=50, top_k_page_end=10).count() == 10
+    expected = sorted((r.k, r.v) for r in df.collect())[120:170]
+    assert by_position(page) == [(i, *row) for i, row in enumerate(expected, 121)]
+    assert page_slice(df, ["k"], skip=490, limit=50).count() == 10
+
+
+def test_ranks_hold_on_many_rows_with_other_columns(spark, scratch):
+    """Columns outside the sort key must not change how rows are dealt."""
+    path = os.path.join(scratch, "rows")
+    spark.range(500_000).selectExpr(
+        "id % 3 AS g", "(id * 7919) % 500000 AS k", "repeat(string(id), 3) AS other").repartition(6).write.parquet(path)
+    ranked = rank_within_groups(spark.read.parquet(path), ["g"], ["k"], num_partitions=7)
+    ranked.createOrReplaceTempView("ranked_rows")
+    wrong = spark.sql("""SELECT count(*) FROM (SELECT rank, other, row_number() OVER (PARTITION BY g ORDER BY k) - 1
+                         AS r FROM ranked_rows) WHERE rank <> r""").first()[0]
+    assert wrong == 0
+
+
+def test_landing_line_must_be_one_array(spark, scratch):
+    from recallkit.sources.json_files import scan_json_pages
+
+    # Lines made up for the test: a second array, text behind the array, a bracket too many.
+    for i, line in enumerate(['[{"city":"a"}][{"city":"b"}]', '[{"city":"a"}] junk]', '[{"city":"a"}]]']):
+        path = os.path.join(scratch, f"bad{i}")
+        spark.createDataFrame([(line,)], "value string").write.text(path)
+        with pytest.raises(Exception, match="not a JSON array"):
+            scan_json_pages(spark, path).collect()
+
+
+def test_bodies_with_junk_yield_none_and_bad_elements_stay_rows(spark):
+    from recallkit.operators.service import unwrap_results
+
+    # Bodies made up for the test.
+    bodies = ['{"results":[{"city":"a"},5]}', '{"results":[{"city":"b"}]} junk', '{"results":[{"city":"c"}]}]']
+    df = spark.createDataFrame(list(enumerate(bodies)), "request_id int, body string")
+    rows = unwrap_results(df).orderBy("position").collect()
+    assert [(r.request_id, r.position, r.city) for r in rows] == [(0, 0, "a"), (0, 1, None)]
+
+
+def test_text_like_the_null_marker_survives_csv(spark, scratch):
+    from recallkit.sinks.csv_files import write_csv
+    from recallkit.sources.csv_files import scan_csv
+
+    df = spark.createDataFrame([(1, "\\N"), (2, None), (3, ""), (4, "\\\\N"), (5, "N")], "i int, t string")
+    write_csv(df, scratch, null_value="\\N")
+    back = scan_csv(spark, scratch, df.schema, null_value="\\N")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_integer_text_with_a_line_end_is_none(spark):
+    from recallkit.functions import int32_text
+
+    df = spark.createDataFrame([("42\n",), (" 42 ",)], "t string")
+    assert [r[0] for r in df.select(int32_text("t")).collect()] == [None, 42]
 
 
 def test_listing_decisions_copy_new_and_grown_files(spark, scratch):
