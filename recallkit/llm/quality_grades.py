@@ -23,6 +23,8 @@ FEATURES = 1 << 18
 STEM = 5
 # Most rated texts of one grade that the regression is fitted on.
 TEXTS_PER_GRADE = 3_000
+# Standard deviations by which a feature's count in some grade must differ from an even share.
+MIN_DEVIATION = 4
 PASSES = 12
 BATCH = 64
 # Least probability of the best grade for a text to be selected.
@@ -67,6 +69,16 @@ class GradeModel:
 
 def fit(features: list[np.ndarray], grades: np.ndarray, levels: int) -> GradeModel:
     """Maximise the cumulative-link likelihood by adaptive gradient steps over small batches."""
+    # Features that the grades share evenly would only be learned by heart.
+    seen = np.bincount(np.concatenate(features), minlength=FEATURES)
+    telling = np.zeros(FEATURES, bool)
+    for grade in range(levels):
+        own = [f for f, g in zip(features, grades) if g == grade]
+        if own:
+            expected = seen * len(own) / len(grades)
+            times = np.bincount(np.concatenate(own), minlength=FEATURES)
+            telling |= np.abs(times - expected) > MIN_DEVIATION * np.sqrt(expected + 0.1)
+    features = [f[telling[f]] for f in features]
     weights, squares = np.zeros(FEATURES), np.full(FEATURES, 1e-6)
     steps = np.arange(levels - 1) - (levels - 2) / 2.0
     order = np.random.default_rng(0)
@@ -90,7 +102,7 @@ def fit(features: list[np.ndarray], grades: np.ndarray, levels: int) -> GradeMod
             for k in range(levels - 1):
                 move = np.where(grades[at] == k, upper * (1 - upper), 0) - np.where(
                     grades[at] == k + 1, lower * (1 - lower), 0)
-                steps[k] += 0.05 * (move / chance).mean()
+                steps[k] += 0.3 * (move / chance).mean()
             steps = np.maximum.accumulate(steps + np.arange(levels - 1) * 1e-6)
     return GradeModel(weights.astype(np.float32), steps)
 
