@@ -127,36 +127,59 @@ def repeated_phrases(docs: DataFrame, phrase: int = PHRASE, anchor: int = ANCHOR
 
 
 class BlockWords(dict):
-    """Numbers the words of a block, equal exactly for equal words, and keeps their hashes."""
+    """Codes of ``CODE`` letters for the words of a block, equal exactly for equal words.
+
+    The automaton looks through a node's branches one by one.  With a code of
+    several letters, each place with ``BASE`` letters of its own, no node has
+    more than ``BASE`` branches however many words there are.
+    """
+
+    BASE, CODE = 128, 3
 
     def __init__(self):
         super().__init__()
         self._hashes: list[int] = []
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self._hashes)
+    def __missing__(self, word: bytes) -> str:
+        number, code = len(self._hashes), ""
+        for place in range(self.CODE):
+            code += chr(place * self.BASE + number % self.BASE)
+            number //= self.BASE
+        if number:
+            raise ValueError("too many different words in one block of documents")
+        self[word] = code
         self._hashes.append(xxhash.xxh3_64_intdigest(word))
-        return number
+        return code
+
+    def encode(self, words: list[bytes]) -> str:
+        return "".join(map(self.__getitem__, words))
+
+    def hashes(self, codes: str) -> np.ndarray:
+        """64-bit hash of each word of an encoded text."""
+        letters = np.frombuffer(codes.encode("utf-32-le"), np.uint32).reshape(-1, self.CODE).astype(np.int64)
+        places = np.arange(self.CODE)
+        if len(self._table) < len(self._hashes):
+            self._table = np.array(self._hashes, np.uint64)
+        return self._table[(letters - places * self.BASE) @ self.BASE ** places]
 
-    def hashes(self) -> np.ndarray:
-        return np.array(self._hashes, np.uint64)
+    _table = np.empty(0, np.uint64)
 
 
 class PhraseAutomaton:
     """Finds the confirmed phrases of a block in its documents."""
 
-    def __init__(self, phrase: int, anchor: int, hashes: np.ndarray):
-        self._phrase, self._anchor, self._hashes = phrase, anchor, hashes
-        self._machine = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+    def __init__(self, phrase: int, anchor: int, words: BlockWords):
+        self._phrase, self._anchor, self._words = phrase, anchor, words
+        self._machine = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         self._known: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def add(self, words: tuple[int, ...], starts: np.ndarray, first_docs: np.ndarray) -> None:
+    def add(self, codes: str, starts: np.ndarray, first_docs: np.ndarray) -> None:
         """Add the phrases that start at ``starts`` of a document, each with the document it stands in first."""
-        hashes = self._hashes[np.array(words)]
+        hashes = self._words.hashes(codes)
         runs = run_hashes(hashes, self._anchor)
         around = starts[:, None] + np.arange(self._phrase - self._anchor + 1)
         for at in np.unique(starts + runs[around].argmin(axis=1)).tolist():
-            self._machine.add_word(words[at:at + self._anchor], True)
+            self._machine.add_word(codes[at * self._words.CODE:(at + self._anchor) * self._words.CODE])
         self._known.append((run_hashes(hashes, self._phrase)[starts], first_docs))
 
     def compile(self) -> None:
@@ -165,14 +188,15 @@ class PhraseAutomaton:
         self._first = first[at]
         self._machine.make_automaton()
 
-    def repeats(self, doc_id: int, words: tuple[int, ...]) -> np.ndarray:
+    def repeats(self, doc_id: int, codes: str) -> np.ndarray:
         """Which words of a document stand in a phrase that starts earlier."""
-        covered = np.zeros(len(words) + 1, np.int64)
-        found = np.array([end for end, _ in self._machine.iter(words)], np.int64) - self._anchor + 1
+        size = len(codes) // self._words.CODE
+        covered = np.zeros(size + 1, np.int64)
+        found = np.array([end for end, _ in self._machine.iter(codes)], np.int64) // self._words.CODE - self._anchor + 1
         if len(found):
             starts = np.unique(found[:, None] - np.arange(self._phrase - self._anchor + 1))
-            starts = starts[(starts >= 0) & (starts <= len(words) - self._phrase)]
-            phrases = run_hashes(self._hashes[np.array(words)], self._phrase)[starts]
+            starts = starts[(starts >= 0) & (starts <= size - self._phrase)]
+            phrases = run_hashes(self._words.hashes(codes), self._phrase)[starts]
             at = np.minimum(np.searchsorted(self._phrases, phrases), len(self._phrases) - 1)
             known = self._phrases[at] == phrases
             starts, at = starts[known], at[known]
@@ -216,12 +240,13 @@ def without_repeated_passages(docs: DataFrame, phrase: int = PHRASE, anchor: int
     names = docs.columns
 
     def locate(texts: pa.Table, wanted: pa.Table) -> pa.Table:
-        numbers = BlockWords()
+        block_words = BlockWords()
         ids, column = texts["doc_id"].to_pylist(), texts["text"].to_pylist()
-        words = [tuple(map(numbers.__getitem__, split_words(t))) for t in column]
+        words = [block_words.encode(split_words(t)) for t in column]
+        sizes = [len(w) // BlockWords.CODE for w in words]
         removed = [0] * len(ids)
         if wanted.num_rows:
-            machine, place = PhraseAutomaton(phrase, anchor, numbers.hashes()), dict(zip(ids, words))
+            machine, place = PhraseAutomaton(phrase, anchor, block_words), dict(zip(ids, words))
             wanted = wanted.sort_by([("doc_id", "ascending"), ("start", "ascending")])
             owners, starts, first = (wanted[c].to_numpy() for c in ("doc_id", "start", "first_doc"))
             edges = np.flatnonzero(np.diff(owners, prepend=owners[0] - 1, append=owners[-1] + 1))
@@ -229,12 +254,12 @@ def without_repeated_passages(docs: DataFrame, phrase: int = PHRASE, anchor: int
                 machine.add(place[int(owners[begin])], starts[begin:end].astype(np.int64), first[begin:end])
             machine.compile()
             for i, doc_id in enumerate(ids):
-                if doc_id is not None and len(words[i]) >= phrase:
+                if doc_id is not None and sizes[i] >= phrase:
                     gone = machine.repeats(doc_id, words[i])
                     if gone.any():
                         removed[i], column[i] = int(gone.sum()), cut_words(column[i], gone)
         out = texts.select(names).set_column(names.index("text"), "text", pa.array(column, texts["text"].type))
-        return out.append_column("n_words", pa.array([len(w) for w in words], pa.int64())).append_column(
+        return out.append_column("n_words", pa.array(sizes, pa.int64())).append_column(
             "n_removed", pa.array(removed, pa.int64()))
 
     return docs.withColumn("_block", block()).groupBy("_block").cogroup(phrases.groupBy("_block")).applyInArrow(
