@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from recallkit.llm.words import WordHashes, run_hashes, split_words
-from recallkit.session import work_dir
 
 PHRASE = 20
 ANCHOR = 10
@@ -92,7 +91,7 @@ def recurring_anchor_bits(docs: DataFrame, phrase: int, anchor: int) -> np.ndarr
 
 
 def repeated_phrases(docs: DataFrame, phrase: int = PHRASE, anchor: int = ANCHOR) -> DataFrame:
-    """(doc_id, start, first_doc): one place in each document that holds a recurring phrase.
+    """(doc_id, start, first_doc): one place in each document that repeats a phrase.
 
     Phrases are compared by 64-bit hashes; first_doc is the smallest id that
     holds the phrase.
@@ -116,14 +115,16 @@ def repeated_phrases(docs: DataFrame, phrase: int = PHRASE, anchor: int = ANCHOR
                 [pa.array(columns[0].view(np.int64)), *(pa.array(c.astype(t)) for c, t in zip(
                     columns[1:], (np.int64, np.int32, np.int32)))], names=["phrase", "doc_id", "start", "times"])
 
-    # Written once: the count and the join both read it.
-    path = work_dir(docs.sparkSession, "phrases")
-    docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(
-        run, "phrase long, doc_id long, start int, times int").write.parquet(path)
-    places = docs.sparkSession.read.parquet(path)
+    # One shuffle serves the count and the join, which therefore read the same columns.
+    # A phrase has at most one row per document there, so no key stands out among the many.
+    places = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(
+        run, "phrase long, doc_id long, start int, times int").repartition("phrase")
     confirmed = places.groupBy("phrase").agg(
-        F.sum("times").alias("times"), F.min("doc_id").alias("first_doc")).where("times > 1").drop("times")
-    return places.join(confirmed, "phrase").select("doc_id", "start", "first_doc")
+        F.sum("times").alias("all_times"), F.min("doc_id").alias("first_doc"), F.max("start").alias("last")).where(
+        "all_times > 1 and last >= 0").select("phrase", "first_doc")
+    # The only place in its first document is no repeat.
+    return places.join(confirmed, "phrase").where("doc_id <> first_doc or times > 1").select(
+        "doc_id", "start", "first_doc")
 
 
 class BlockWords(dict):
