@@ -108,11 +108,12 @@ def quality_verdicts(docs: DataFrame, weights: DataFrame, min_score: float = MIN
 
     figures = docs.withColumn("_weights", weights.scalar()).withColumn(
         "_figures", bind(word_array(F.col("text")), of_words)).drop("_weights")
-    n, repeated, ratio = (F.col(f"_figures.{c}") for c in ("n_words", "n_repeat_words", "ratio"))
-    failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n)
+    failed = lambda f: (f["n_words"] < MIN_WORDS) | (100 * f["n_repeat_words"] > MAX_REPEATED_PERCENT * f["n_words"])
+    # A filter on the verdict then computes the figures once, not for each part of the condition.
+    kept = bind(F.col("_figures"), lambda f: ~failed(f) & (F.coalesce(f["ratio"], F.lit(0.0)) >= min_score))
     return figures.withColumns({
-        "n_words": n, "word_chars": F.col("_figures.word_chars"),
+        "n_words": F.col("_figures.n_words"), "word_chars": F.col("_figures.word_chars"),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"),
         "n_dup_lines": bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long"),
-        "n_repeat_words": repeated, "base_failed": failed, "ratio": ratio,
-        "kept": ~failed & (F.coalesce(ratio, F.lit(0.0)) >= min_score)}).drop("_figures")
+        "n_repeat_words": F.col("_figures.n_repeat_words"), "base_failed": failed(F.col("_figures")),
+        "ratio": F.col("_figures.ratio"), "kept": kept}).drop("_figures")
