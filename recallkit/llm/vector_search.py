@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 SHARD_VECTORS = 16_384
 QUERY_BLOCK = 4_096
 # Strongest postings, and vectors of each, that give the first threshold.
-SEED_TERMS, SEED_VECTORS = 8, 16
+SEED_TERMS, SEED_VECTORS = 8, 64
 PROBE_STEP = 8
 
 
@@ -42,10 +42,10 @@ class SignedPostings:
         """Ids and scores of the k best vectors, without the query's own, best first."""
         dims = np.flatnonzero(query)
         if not len(dims):
-            dims = np.arange(min(1, len(query)))
+            dims = np.arange(1)
         lists = [self.terms[d, 1 if query[d] > 0 else -1] for d in dims]
         weight = np.abs(query[dims])
-        bound = np.array([w[0] if len(w) else 0 for _, w in lists], np.int64) * weight
+        bound = np.array([w[0] if len(w) else 0 for _, w in lists], query.dtype) * weight
         by_bound = np.argsort(-bound, kind="stable")
         threshold = self._first_threshold(query_id, query, [lists[i][0] for i in by_bound[:SEED_TERMS]], k)
 
@@ -54,7 +54,7 @@ class SignedPostings:
         spare = int(np.searchsorted(rest, threshold, side="left")) if threshold is not None else 0
         essential = by_bound[: len(dims) - spare]
         optional = int(rest[spare - 1]) if spare else 0
-        upper = np.full(len(self.ids), optional, np.int64)
+        upper = np.full(len(self.ids), optional, query.dtype)
         for i in essential:
             found, weights = lists[i]
             upper[found] += weights * weight[i]
@@ -70,7 +70,8 @@ class SignedPostings:
         for at in range(0, len(dims), PROBE_STEP):
             some = by_bound[at:at + PROBE_STEP]
             true = self.vectors[np.ix_(alive, dims[some])] * query[dims[some]]
-            upper += np.where(counted[some], np.minimum(true, 0), true - assumed[some]).sum(axis=1)
+            upper += np.where(
+                counted[some], np.minimum(true, 0), true - assumed[some]).sum(axis=1, dtype=upper.dtype)
             if threshold is not None:
                 competitive = upper >= threshold
                 alive, upper = alive[competitive], upper[competitive]
@@ -128,8 +129,12 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         found = []
         if len(questions) and len(shard):
             width = max(1, *map(len, questions["components"]), *map(len, shard["components"]))
-            index = SignedPostings(shard["vec_id"].to_numpy(np.int64), _matrix(shard["components"], width))
-            asked_for = _matrix(questions["components"], width)
+            indexed, asked_for = _matrix(shard["components"], width), _matrix(questions["components"], width)
+            # Half the memory traffic where no score can leave 32 bits.
+            largest = width * int(np.abs(indexed).max()) * int(np.abs(asked_for).max())
+            kind = np.int32 if largest < 2**31 else np.int64
+            index = SignedPostings(shard["vec_id"].to_numpy(np.int64), indexed.astype(kind))
+            asked_for = asked_for.astype(kind)
             for query_id, query in zip(questions["vec_id"], asked_for):
                 ids, scores = index.top(query_id, query, k)
                 found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores}))
