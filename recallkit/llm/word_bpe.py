@@ -13,6 +13,7 @@ from __future__ import annotations
 import codecs
 import json
 import unicodedata
+from functools import lru_cache, partial
 from itertools import islice
 
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from recallkit.llm.words import BoundedMemo
 
-# Tokens and words longer than this are streamed and not remembered.
+# Words longer than this are streamed and not remembered.
 REMEMBERED = 64
 
 
@@ -50,15 +51,14 @@ class WordTokenizer:
         self.names = {i: t for t, i in [*self.vocabulary.items(), *self.special.items()]}
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self._pieces = regex.compile(split["pattern"]["Regex"])
-        self._space = regex.compile(r"\s+")
         self._special = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
         self._letters = dict(enumerate(byte_letters()))
         #: Symbols of the longest token: no later symbol can change tokens further back.
         self.lookahead = max(len(t.removesuffix(self.end)) for t in self.vocabulary)
         self._edges = BoundedMemo(self._edge_history)
-        self._apart = BoundedMemo(self._kept_apart)
-        self._known = BoundedMemo(lambda token: tuple(self._encode_token(token)))
-        self._words = BoundedMemo(lambda word: tuple(self.stream(self._byte_letters(word))))
+        # For each token, the tokens that may stand before it.
+        self._after = {t: BoundedMemo(partial(self._kept_apart, t), 20_000) for t in self.vocabulary}
+        self._words = BoundedMemo(self._encode_word)
 
     def _symbols(self, token: str) -> list[str]:
         plain = token.removesuffix(self.end) if len(token) > len(self.end) else token
@@ -83,14 +83,13 @@ class WordTokenizer:
             symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
         return [*first, (token, never)], [*last, (token, never)]
 
-    def _kept_apart(self, pair: tuple[str, str]) -> bool:
+    def _kept_apart(self, token: str, before: str) -> bool:
         """Whether the merge list leaves two neighbouring tokens as they are.
 
         Follows the symbols on both sides of the border in the order of the
         merges that take them up, and looks for a merge across it that would
         come first.  Of equal merges the left one comes first.
         """
-        before, token = pair
         history = self._edges[token]
         if history is None or not before:
             return history is not None
@@ -109,18 +108,32 @@ class WordTokenizer:
 
     def _extend(self, text: str, tokens: list[str], origin: list[int], ended: bool) -> None:
         """Add the last token, and where it starts, of each further prefix of ``text``."""
-        vocabulary, apart = self.vocabulary, self._apart
-        for here in range(len(tokens), len(text) + 1):
-            suffix = self.end if ended and here == len(text) else ""
+        after, size = self._after.get, len(text)
+        for here in range(len(tokens), size + 1):
             # Exactly one token fits; short ones are more frequent.
             start = here - 1
-            token = text[start:here] + suffix
-            while token not in vocabulary or not apart[tokens[start], token]:
+            token = text[start] + self.end if ended and here == size else text[start]
+            while (allowed := after(token)) is None or not allowed[tokens[start]]:
                 start -= 1
-                token = text[start:here] + suffix
+                token = text[start] + token
             tokens.append(token)
             origin.append(start)
 
+    def _way(self, tokens: list[str], origin: list[int], at: int) -> list[int]:
+        """Ids of the tokens that lead to the prefix of length ``at``."""
+        found = []
+        while at > 0:
+            found.append(self.vocabulary[tokens[at]])
+            at = origin[at]
+        found.reverse()
+        return found
+
+    def _encode_word(self, word: str) -> tuple[int, ...]:
+        """Ids of a word that ends within the look-ahead of its first block."""
+        letters, tokens, origin = self._byte_letters(word), [""], [-1]
+        self._extend(letters, tokens, origin, True)
+        return tuple(self._way(tokens, origin, len(letters)))
+
     def stream(self, letters, block: int = 1024):
         """Ids of one word, given as byte letters in order, as soon as they are certain."""
         letters = iter(letters)
@@ -139,24 +152,17 @@ class WordTokenizer:
                     ways.remove(last)
                     ways.add(origin[last])
                 settled = ways.pop()
-            found, at = [], settled
-            while at > 0:
-                found.append(self.vocabulary[tokens[at]])
-                at = origin[at]
-            yield from reversed(found)
+            yield from self._way(tokens, origin, settled)
             text, tokens = text[settled:], tokens[settled:]
             origin = [-1, *(start - settled for start in origin[settled + 1:])]
             part = following
 
-    def _encode_token(self, token: str):
-        """Ids of text without white space or special tokens."""
-        if not token.isascii():
-            token = unicodedata.normalize("NFC", token)
+    @staticmethod
+    def _normal(text: str) -> str:
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text)
         # Letters are lowered one by one, so a final sigma stays an ordinary one.
-        token = token.replace("Σ", "σ").lower()
-        for piece in self._pieces.finditer(token):
-            word = piece.group()
-            yield from self._words[word] if len(word) <= REMEMBERED else self.stream(self._byte_letters(word))
+        return text.replace("Σ", "σ").lower()
 
     def _byte_letters(self, word: str) -> str:
         return word.encode("utf-8", "surrogatepass").decode("latin-1").translate(self._letters)
@@ -166,19 +172,22 @@ class WordTokenizer:
         ids: list[int] = []
         if not text:
             return ids
-        at = 0
+        at, words = 0, self._words
         for special in [*self._special.finditer(text), None] if "<|" in text else [None]:
-            part = text[at:special.start() if special else len(text)]
-            # str.split also separates at four control characters that are no white space here.
-            plain = not any(c in part for c in "\x1c\x1d\x1e\x1f")
-            for token in part.split() if plain else self._space.split(part):
-                ids.extend(self._known[token] if len(token) <= REMEMBERED else self._encode_token(token))
+            for word in self._pieces.findall(self._normal(text[at:special.start() if special else len(text)])):
+                ids += words[word] if len(word) <= REMEMBERED else self.stream(self._byte_letters(word))
             if special:
                 ids.append(self.special[special.group()])
                 at = special.end()
         return ids
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of a file's text, kept with its memory of words for the later tasks of a process."""
+    return WordTokenizer(definition)
+
+
 class TextDecoder:
     """Incremental decoder: feed ids in any portions, get text as soon as it is complete.
 
@@ -231,7 +240,7 @@ def encoded(docs: DataFrame, definition: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches):
-        tokenizer = WordTokenizer(shared.value)
+        tokenizer = word_tokenizer(shared.value)
         decoder = TextDecoder(tokenizer)
         for batch in batches:
             # Small portions: ids take several times the room of their text.
