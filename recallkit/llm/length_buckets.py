@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from recallkit.session import checkpointed
+
 MAX_LENGTH = 4096
 TOKEN_BUDGET = 65_536
 BUCKETS = 16
@@ -76,8 +78,10 @@ def pack(seqs: DataFrame, buckets: int = BUCKETS, token_budget: int = TOKEN_BUDG
     the longest length many.  Numbering runs in groups of about ``GROUP_ROWS``
     rows: each group's offset is the size of those before it, so a bucket that
     holds most rows is still shared by many tasks.  Repeated rows are packed
-    each.  No rows give no batches.
+    each.  No rows give no batches.  The short rows are stored once, so texts
+    are not counted again for each step.
     """
+    seqs = checkpointed(seqs)
     histogram = seqs.groupBy("length").count().orderBy("length").collect()
     lengths, counts = [r["length"] for r in histogram], [r["count"] for r in histogram]
     bounds = best_boundaries(lengths, counts, buckets)
