@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +12,6 @@ from recallkit.sinks.publish import publish_months
 from recallkit.sources import paged_service
 from recallkit.sources.tables import api_responses, file_listing, recall_records
 
-# Report-date range read by default by the replayed service scan.
-DEFAULT_SERVICE_RANGE = ("20150101", "20190630")
-
 
 def unwrap_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records inside every stored response body, one row per results element."""
@@ -55,16 +50,25 @@ def read_service(spark: SparkSession, start: str, end: str, endpoint: str = "foo
 
 
 def scan_paged_source(spark: SparkSession, tables_dir: str, endpoint: str = "food/enforcement",
-                      start: str = DEFAULT_SERVICE_RANGE[0],
-                      end: str = DEFAULT_SERVICE_RANGE[1]) -> DataFrame:
-    """Every record of a report-date range, paged from the service's stored answers."""
-    rows = read_service(spark, start, end, endpoint,
-                        responses_path=os.path.join(tables_dir, "api_responses.parquet"))
-    return rows.where(F.col("position").isNotNull()).select(
+                      start: str | None = None, end: str | None = None,
+                      fail_on_unreadable: bool = False) -> DataFrame:
+    """Every record of a report-date range, from the service's stored answers.
+
+    Windows with a failed page give no rows; ``unreadable_windows`` lists them.
+    """
+    pages = service.stored_pages(api_responses(spark, tables_dir), endpoint, start, end)
+    return service.page_records(pages, fail_on_unreadable).select(
         "window_start", "skip", "position", "recall_number", "report_date", "classification",
         "termination_date")
 
 
+def unreadable_windows(spark: SparkSession, tables_dir: str, endpoint: str = "food/enforcement",
+                       start: str | None = None, end: str | None = None) -> DataFrame:
+    """Windows of a report-date range whose latest crawl has a page that cannot be read."""
+    return service.unreadable_windows(
+        service.stored_pages(api_responses(spark, tables_dir), endpoint, start, end))
+
+
 def reconcile_service_with_landed(spark: SparkSession, tables_dir: str,
                                   endpoint: str = "food/enforcement") -> DataFrame:
     """Recall numbers per month found only in the service's answers or only in landed files.

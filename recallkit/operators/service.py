@@ -128,7 +128,46 @@ def latest_crawl_per_window(responses: DataFrame) -> DataFrame:
         F.min("requested_at").alias("_started"))
     chosen = crawls.groupBy("endpoint", "window_start", "window_end").agg(
         F.max(F.struct("_started", "crawl_id")).getField("crawl_id").alias("crawl_id"))
-    return responses.join(chosen.select("crawl_id"), "crawl_id", "left_semi")
+    return responses.join(chosen, ["endpoint", "window_start", "window_end", "crawl_id"], "left_semi")
+
+
+def stored_pages(responses: DataFrame, endpoint: str, start: str | None = None,
+                 end: str | None = None) -> DataFrame:
+    """Pages of an endpoint's windows inside [start, end], from each window's latest crawl.
+
+    One row per window and skip, its latest request, with ``readable``: false
+    for all pages of a window if any of them has a status other than 200 or
+    404, or a 200 body that is not valid JSON.  Without a start or an end the
+    range is open on that side.
+    """
+    rows = responses.where(F.col("endpoint") == endpoint)
+    if start is not None:
+        rows = rows.where(F.col("window_start") >= start)
+    if end is not None:
+        rows = rows.where(F.col("window_end") <= end)
+    rows = valid_windows(rows).where("_window_from <= _window_to").select(responses.columns)
+    window = ["endpoint", "window_start", "window_end"]
+    pages = latest_per_skip(latest_crawl_per_window(rows), (*window, "crawl_id", "skip"))
+    status = F.col("http_status")
+    fine = F.coalesce((status == 404) | ((status == 200) & is_json("body")), F.lit(False))
+    return pages.withColumn("readable", F.min(fine).over(Window.partitionBy(*window)))
+
+
+def unreadable_windows(pages: DataFrame) -> DataFrame:
+    """The windows of ``stored_pages`` that cannot be read in full."""
+    return pages.where(~F.col("readable")).select("endpoint", "window_start", "window_end").distinct()
+
+
+def page_records(pages: DataFrame, fail_on_unreadable: bool = False) -> DataFrame:
+    """Records of the readable windows of ``stored_pages``, by window_start, skip and position.
+
+    An unreadable window gives no rows, or fails the read if asked to.
+    """
+    readable = F.col("readable")
+    if fail_on_unreadable:
+        readable = F.when(readable, True).otherwise(F.raise_error(F.concat(
+            F.lit("unreadable window "), "window_start", F.lit("-"), "window_end")).cast("boolean"))
+    return unwrap_results(pages.where(readable).where(F.col("http_status") == 200), keep=("window_start", "skip"))
 
 
 def service_records(responses: DataFrame, endpoint: str | None = None) -> DataFrame:

@@ -55,7 +55,7 @@ class ServiceError(RuntimeError):
 
 
 def month_windows(start: str, end: str) -> list[tuple[str, str]]:
-    """Calendar-month windows (first day, last day as yyyyMMdd) inside [start, end]."""
+    """[start, end] cut at month ends: (first day, last day) as yyyyMMdd."""
     lo = datetime.datetime.strptime(start, "%Y%m%d").date()
     hi = datetime.datetime.strptime(end, "%Y%m%d").date()
     windows = []
@@ -63,7 +63,8 @@ def month_windows(start: str, end: str) -> list[tuple[str, str]]:
     while (year, month) <= (hi.year, hi.month):
         first = datetime.date(year, month, 1)
         last = datetime.date(year, month, calendar.monthrange(year, month)[1])
-        if first >= lo and last <= hi:
+        first, last = max(first, lo), min(last, hi)
+        if first <= last:
             windows.append((first.strftime("%Y%m%d"), last.strftime("%Y%m%d")))
         year, month = (year + 1, 1) if month == 12 else (year, month + 1)
     return windows

@@ -61,8 +61,11 @@ def test_failed_page_fails_the_read():
         list(read_window(FakeService(250, fail_at=100), "e", "20240101", "20240131"))
 
 
-def test_month_windows_cover_whole_months_only():
-    assert month_windows("20240115", "20240331") == [("20240201", "20240229"), ("20240301", "20240331")]
+def test_month_windows_cover_the_whole_range():
+    assert month_windows("20240115", "20240303") == [
+        ("20240115", "20240131"), ("20240201", "20240229"), ("20240301", "20240303")]
+    assert month_windows("20240601", "20240615") == [("20240601", "20240615")]
+    assert month_windows("20240615", "20240601") == []
     assert month_windows("20231201", "20240131")[0] == ("20231201", "20231231")
 
 
@@ -159,3 +162,25 @@ def test_replay_from_store_partitioned_by_window(spark, scratch):
     rows = read_service(spark, "20240101", "20240131", responses_path=parted).where(
         "position IS NOT NULL").collect()
     assert len(rows) == 130
+
+
+def test_stored_pages_leave_out_only_unreadable_windows(spark):
+    """Part-months and pages behind a short one are read; a failed page drops its window alone."""
+    from recallkit.operators.service import page_records, stored_pages, unreadable_windows
+
+    at = datetime.datetime(2024, 4, 1, tzinfo=datetime.timezone.utc)
+    pages = [  # crawl, window, skip, status, body
+        (1, "20240301", "20240315", 0, 200, _page(0, 3)), (1, "20240301", "20240315", 100, 200, _page(100, 2)),
+        (2, "20240201", "20240229", 0, 200, _page(0, 3)), (2, "20240201", "20240229", 100, 500, None),
+        (3, "20240101", "20240131", 0, 404, "{}"),
+        (4, "20240401", "20240430", 0, 200, _page(0, 3) + " junk"),
+        (5, "20240001", "20240031", 0, 200, _page(0, 3)),
+    ]
+    rows = [(i, crawl, "food/enforcement", start, end, skip, 100, at + datetime.timedelta(seconds=i), status, body)
+            for i, (crawl, start, end, skip, status, body) in enumerate(pages)]
+    stored = stored_pages(spark.createDataFrame(rows, paged_service_schema()), "food/enforcement")
+    found = [(r.window_start, r.skip, r.position) for r in page_records(stored).collect()]
+    assert sorted(found) == [("20240301", 0, i) for i in range(3)] + [("20240301", 100, i) for i in range(2)]
+    assert {r.window_start for r in unreadable_windows(stored).collect()} == {"20240201", "20240401"}
+    with pytest.raises(PySparkException):
+        page_records(stored, fail_on_unreadable=True).collect()
