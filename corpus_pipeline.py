@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recallkit.llm import length_buckets, ngram_quality, passage_dedup, personal_data, simhash_groups
-from recallkit.llm.queries import word_count
+from recallkit.llm import ngram_quality, passage_dedup, personal_data, simhash_groups
+from recallkit.llm.queries import packed
 from recallkit.session import work_dir
 from recallkit.sources.tables import read_table
 
@@ -58,11 +58,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where each stretch of words of each document stands in the training batches.
+    """Where each stretch of tokens of each document stands in the training batches.
 
-    Documents without words are in no batch.
+    Documents without tokens are in no batch.
     """
-    return length_buckets.pack(length_buckets.sequences(docs, word_count(F.col("text"))))
+    return packed(docs)
 
 
 STAGES = [

@@ -22,8 +22,19 @@ def sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
-def word_count(text: Column) -> Column:
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit("[^\\x20\\x09-\\x0D]+")).cast("long")
+def tokenizer_definition(path: str | None = None) -> str:
+    """Text of the tokenizer file at ``path``; by default the word tokenizer in the folder that TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER), encoding="utf-8") as file:
+        return file.read()
+
+
+def packed(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """``docs`` (doc_id, text) cut to the longest length in tokens and packed into batches.
+
+    ``tokenizer`` is a path as in :func:`tokenizer_definition`.
+    """
+    counted = word_bpe.token_counts(docs, tokenizer_definition(tokenizer))
+    return length_buckets.pack(length_buckets.sequences(counted, F.col("n_tokens")))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,11 +97,9 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Token count of every document and digests of its ids and of the text they decode to.
 
-    ``tokenizer`` is the path of the tokenizer file; by default the word
-    tokenizer in the folder that TOKENIZER_DIR names.
+    ``tokenizer`` is a path as in :func:`tokenizer_definition`.
     """
-    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER), encoding="utf-8") as file:
-        coded = word_bpe.encoded(read_table(spark, tables_dir, "documents"), file.read())
+    coded = word_bpe.encoded(read_table(spark, tables_dir, "documents"), tokenizer_definition(tokenizer))
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
@@ -98,6 +107,5 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer: str | None
 
 
 def training_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's words, cut to the longest length and packed into batches with little padding."""
-    docs = read_table(spark, tables_dir, "documents")
-    return length_buckets.pack(length_buckets.sequences(docs, word_count(F.col("text"))))
+    """Every document's tokens, cut to the longest length and packed into batches with little padding."""
+    return packed(read_table(spark, tables_dir, "documents"))

@@ -59,6 +59,7 @@ class WordTokenizer:
         # For each token, the tokens that may stand before it.
         self._after = {t: BoundedMemo(partial(self._kept_apart, t), 20_000) for t in self.vocabulary}
         self._words = BoundedMemo(self._encode_word)
+        self._sizes = BoundedMemo(self._word_size)
 
     def _symbols(self, token: str) -> list[str]:
         plain = token.removesuffix(self.end) if len(token) > len(self.end) else token
@@ -167,20 +168,45 @@ class WordTokenizer:
     def _byte_letters(self, word: str) -> str:
         return word.encode("utf-8", "surrogatepass").decode("latin-1").translate(self._letters)
 
+    def _parts(self, text: str | None):
+        """(words, special token after them or None) of a text in order; a null has none."""
+        if not text:
+            return
+        at = 0
+        for special in [*self._special.finditer(text), None] if "<|" in text else [None]:
+            yield (self._pieces.findall(self._normal(text[at:special.start() if special else len(text)])),
+                   special and special.group())
+            at = special and special.end()
+
     def encode(self, text: str | None) -> list[int]:
         """Ids of a whole text; a null has none."""
         ids: list[int] = []
-        if not text:
-            return ids
-        at, words = 0, self._words
-        for special in [*self._special.finditer(text), None] if "<|" in text else [None]:
-            for word in self._pieces.findall(self._normal(text[at:special.start() if special else len(text)])):
-                ids += words[word] if len(word) <= REMEMBERED else self.stream(self._byte_letters(word))
+        for found, special in self._parts(text):
+            for word in found:
+                ids += self._words[word] if len(word) <= REMEMBERED else self.stream(self._byte_letters(word))
             if special:
-                ids.append(self.special[special.group()])
-                at = special.end()
+                ids.append(self.special[special])
         return ids
 
+    def _word_size(self, word: str) -> int:
+        """How many ids :meth:`_encode_word` gives."""
+        letters, tokens, origin = self._byte_letters(word), [""], [-1]
+        self._extend(letters, tokens, origin, True)
+        size, at = 0, len(letters)
+        while at > 0:
+            size, at = size + 1, origin[at]
+        return size
+
+    def count(self, text: str | None) -> int:
+        """How many ids :meth:`encode` gives."""
+        total = 0
+        for found, special in self._parts(text):
+            if max(map(len, found), default=0) > REMEMBERED:
+                total += sum(1 for w in found if len(w) > REMEMBERED for _ in self.stream(self._byte_letters(w)))
+                found = [w for w in found if len(w) <= REMEMBERED]
+            total += sum(map(self._sizes.__getitem__, found)) + bool(special)
+        return total
+
 
 @lru_cache(maxsize=1)
 def word_tokenizer(definition: str) -> WordTokenizer:
@@ -230,6 +256,19 @@ class TextDecoder:
         return self.feed(ids, final=True)
 
 
+def token_counts(docs: DataFrame, definition: str) -> DataFrame:
+    """(doc_id, n_tokens) of every row of ``docs`` (doc_id, text): how many ids :func:`encoded` gives it."""
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+
+    def run(batches):
+        tokenizer = word_tokenizer(shared.value)
+        for batch in batches:
+            counts = [tokenizer.count(t.as_py()) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], names=["doc_id", "n_tokens"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_tokens long")
+
+
 def encoded(docs: DataFrame, definition: str) -> DataFrame:
     """``docs`` (doc_id, text) as doc_id, ids and decoded.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from recallkit.llm import (
     chat_format, length_buckets, ngram_quality, passage_dedup, personal_data, simhash_groups, vector_search, word_bpe,
 )
+from recallkit.llm.queries import packed
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -173,6 +174,20 @@ def test_transducer_streams_and_decodes_in_portions():
     assert "".join(decoder.feed([i]) for i in coder.encode(text)) == text
 
 
+def test_batches_are_measured_in_tokens(spark, docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = tokenizers.Tokenizer.from_file(path)
+    rows = [*docs.select("doc_id", "text").collect(), (-1, "qzxv" * 4_000), (-2, "a<|endoftext|>b")]
+    want = {i: n for i, t in rows if (n := len(library.encode(t or "", add_special_tokens=False).ids))}
+    total, room = Counter(), Counter()
+    for r in packed(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        total[r.doc_id] += r.length
+        room[r.batch_id] += r.bucket_length
+        assert r.length <= length_buckets.MAX_LENGTH
+    assert total == want and want[-1] > length_buckets.MAX_LENGTH
+    assert max(room.values()) <= length_buckets.TOKEN_BUDGET
+
+
 @pytest.mark.parametrize("buckets", [1, 2, 3, 5])
 def test_boundaries_pad_least(buckets):
     from itertools import combinations
