@@ -4,27 +4,36 @@ Two multinomials over hashed words and word pairs are counted: one over a
 trusted set of texts, one over the whole corpus.  A text's score is the mean
 log-ratio of its n-grams, so long and short texts compare.  Text that looks
 like the trusted set scores around zero or above; markup debris, shouting and
-symbol runs, which the trusted set lacks, score far below.  Everything is SQL
-expressions; one row of weights, ``buckets`` numbers long, is the whole model.
+symbol runs, which the trusted set lacks, score far below.  The buckets grow
+with the corpus, so that ordinary wording and debris do not come to share them.
+Everything is SQL expressions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recallkit.llm.words import bind, word_array
-
-BUCKETS = 1 << 16
+from recallkit.session import checkpointed
+
+# Buckets whose weights are stored in one row; a model has a multiple of them.
+SLICE = 1 << 16
+# Bytes of text for each bucket.
+BUCKET_BYTES = 96
+# Most buckets whose weights go to every task; beyond, n-grams are joined with them.
+MOST_SENT = 1 << 24
+# Most trusted ids that go to every task; beyond, texts are joined with them.
+MOST_IDS_SENT = 2_000_000
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # Lowest mean log-ratio of a text that is kept.
 MIN_SCORE = -0.25
-# Most trusted texts that are learned from.
-MAX_TRUSTED = 20_000
 
 
-def ngram_buckets(words: Column, buckets: int = BUCKETS) -> Column:
+def ngram_buckets(words: Column, buckets: int) -> Column:
     """Buckets of each word and each pair of neighbours (the last word pairs with nothing)."""
     # ``words`` must be bound or a plain column: it is read for each element.
     single = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(buckets)).cast("int"))
@@ -33,37 +42,67 @@ def ngram_buckets(words: Column, buckets: int = BUCKETS) -> Column:
     return F.concat(single, pairs)
 
 
-def trusted_ids(labels: DataFrame, most: int = MAX_TRUSTED) -> DataFrame:
-    """Ids of texts rated good and not toxic; ``most`` of them at most, chosen by a hash of the id."""
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """Ids of all texts rated good and not toxic."""
     good = labels.where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
                         & F.col("doc_id").isNotNull())
-    return good.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return good.select("doc_id").distinct()
+
+
+def bucket_count(docs: DataFrame) -> int:
+    """Buckets for the n-grams of ``docs``: one for each ``BUCKET_BYTES`` of text, in whole slices."""
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return SLICE * max(1, -(-size // (BUCKET_BYTES * SLICE)))
 
 
-def ngram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """One row with ``weights``: the log-ratio of each bucket, trusted over corpus.
+def ngram_weights(docs: DataFrame, trusted: DataFrame, buckets: int | None = None) -> DataFrame:
+    """(slice, weights): the log-ratio of each bucket, trusted over corpus, ``SLICE`` buckets in a row.
 
-    Counts cover every text of ``docs``; ``trusted`` (doc_id) must be small
-    enough to broadcast, which :func:`trusted_ids` makes sure of.  Both counts
-    start at one, so a bucket without trusted text has a finite weight.  Without
-    trusted texts all weights are zero: nothing is known against any text.
+    Counts cover every text of ``docs`` and every one that ``trusted`` (doc_id)
+    names.  ``buckets`` is rounded up to whole slices; by default it follows the
+    size of the texts.  Both counts start at one, so a bucket without trusted
+    text has a finite weight.  Without trusted texts all weights are zero:
+    nothing is known against any text.  The rows are stored once.
     """
-    marked = docs.select("doc_id", "text").join(
-        F.broadcast(trusted.select("doc_id", F.lit(1).alias("trusted"))), "doc_id", "left")
+    slices = -(-(buckets or bucket_count(docs)) // SLICE)
+    buckets = slices * SLICE
+    ids = trusted.select("doc_id", F.lit(1).alias("trusted")).distinct()
+    if ids.count() <= MOST_IDS_SENT:
+        ids = F.broadcast(ids)
     found = bind(word_array(F.col("text")), lambda words: ngram_buckets(words, buckets))
-    counts = marked.select(F.coalesce("trusted", F.lit(0)).alias("trusted"), F.explode(found).alias("bucket")).groupBy(
-        "bucket").agg(F.count(F.lit(1)).alias("corpus"), F.sum("trusted").alias("target"))
-    every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
-    # At most ``buckets`` rows from here on.
-    full = every.join(counts, "bucket", "left").select(
-        "bucket", (F.coalesce("corpus", F.lit(0)) + 1).alias("corpus"), (F.coalesce("target", F.lit(0)) + 1).alias("target"))
-    table = full.agg(
-        F.sum("corpus").alias("all_corpus"), F.sum("target").alias("all_target"),
-        F.sort_array(F.collect_list(F.struct("bucket", "corpus", "target"))).alias("rows"))
-    weight = F.transform("rows", lambda r: (
-        F.log(r["target"] / F.col("all_target")) - F.log(r["corpus"] / F.col("all_corpus"))).cast("float"))
-    return table.select(F.when(F.col("all_target") == buckets, F.array_repeat(F.lit(0).cast("float"), buckets))
-                        .otherwise(weight).alias("weights"))
+    counts = docs.select("doc_id", "text").join(ids, "doc_id", "left").select(
+        F.coalesce("trusted", F.lit(0)).alias("trusted"), F.explode(found).alias("bucket")).groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("corpus"), F.sum("trusted").alias("target"))
+    # At most ``SLICE`` elements; a bucket that is missing has a ratio of one to one.
+    ratio = (F.log(F.col("target") + 1) - F.log(F.col("corpus") + 1)).cast("float")
+    counted = counts.groupBy(F.floor(F.col("bucket") / SLICE).cast("int").alias("slice")).agg(
+        F.sum("corpus").alias("corpus"), F.sum("target").alias("target"),
+        F.sort_array(F.collect_list(F.struct((F.col("bucket") % SLICE).alias("at"), ratio.alias("ratio")))).alias("found"))
+    nothing = lambda size: F.array_repeat(F.lit(0).cast("float"), size)
+    place = lambda found, i: F.coalesce(F.get(found, i)["at"], F.lit(-1))
+    dense = bind(F.col("found"), lambda found: F.flatten(F.concat(
+        F.transform(found, lambda r, i: F.concat(nothing(r["at"] - place(found, i - 1) - 1), F.array(r["ratio"]))),
+        F.array(nothing(SLICE - 1 - place(found, F.size(found) - 1))))))
+    stored = checkpointed(counted.select("slice", "corpus", "target", dense.alias("ratios")))
+    total = stored.agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")).first()
+    known = bool(total["target"])
+    shift = math.log(((total["corpus"] or 0) + buckets) / ((total["target"] or 0) + buckets))
+    every = docs.sparkSession.range(slices).select(F.col("id").cast("int").alias("slice"))
+    weight = F.transform(F.coalesce("ratios", nothing(SLICE)), lambda r: (r + shift if known else r * 0).cast("float"))
+    return every.join(stored, "slice", "left").select("slice", weight.alias("weights"))
+
+
+def joined_ratios(docs: DataFrame, weights: DataFrame, buckets: int) -> DataFrame:
+    """(_text, _ratio): the mean weight of each text's n-grams, by a hash of the text.
+
+    For models too large to send to every task.  Copies of a text add the same
+    n-grams again, which leaves the mean as it is.
+    """
+    found = bind(word_array(F.col("text")), lambda words: ngram_buckets(words, buckets))
+    single = weights.select("slice", F.posexplode("weights").alias("at", "weight")).select(
+        (F.col("slice") * SLICE + F.col("at")).alias("bucket"), "weight")
+    return docs.select(F.xxhash64("text").alias("_text"), F.explode(found).alias("bucket")).join(
+        single, "bucket").groupBy("_text").agg(F.avg("weight").alias("_ratio"))
 
 
 def repeated_words(words: Column) -> Column:
@@ -97,8 +136,17 @@ def quality_verdicts(docs: DataFrame, weights: DataFrame, min_score: float = MIN
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.rlike(line, F.lit("[^\\x20\\x09-\\x0D]")))
 
+    buckets = weights.count() * SLICE
+    sent = buckets <= MOST_SENT
+    if sent:
+        model = weights.agg(F.flatten(F.transform(
+            F.sort_array(F.collect_list(F.struct("slice", "weights"))), lambda s: s["weights"])))
+        docs = docs.withColumn("_weights", model.scalar())
+    else:
+        docs = docs.withColumn("_text", F.xxhash64("text")).join(joined_ratios(docs, weights, buckets), "_text", "left")
+
     def of_words(words: Column) -> Column:
-        ratio = bind(ngram_buckets(words), lambda found: F.aggregate(
+        ratio = F.col("_ratio") if not sent else bind(ngram_buckets(words, buckets), lambda found: F.aggregate(
             found, F.lit(0.0), lambda s, b: s + F.get("_weights", b)) / F.size(found))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
@@ -106,8 +154,7 @@ def quality_verdicts(docs: DataFrame, weights: DataFrame, min_score: float = MIN
             repeated_words(words).alias("n_repeat_words"),
             F.when(F.size(words) > 0, ratio).alias("ratio"))
 
-    figures = docs.withColumn("_weights", weights.scalar()).withColumn(
-        "_figures", bind(word_array(F.col("text")), of_words)).drop("_weights")
+    figures = docs.withColumn("_figures", bind(word_array(F.col("text")), of_words)).drop("_weights", "_text", "_ratio")
     failed = lambda f: (f["n_words"] < MIN_WORDS) | (100 * f["n_repeat_words"] > MAX_REPEATED_PERCENT * f["n_words"])
     # A filter on the verdict then computes the figures once, not for each part of the condition.
     kept = bind(F.col("_figures"), lambda f: ~failed(f) & (F.coalesce(f["ratio"], F.lit(0.0)) >= min_score))

@@ -121,6 +121,28 @@ def test_quality_figures_match_plain_counts(docs, spark):
         assert row.base_failed == (len(found) < 50 or 2 * len(again) > len(found)) and not (row.kept and row.base_failed)
 
 
+def test_every_trusted_text_counts(spark):
+    labels = spark.range(25_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    assert ngram_quality.trusted_ids(labels).count() == 25_000
+
+
+def test_quality_model_grows_with_the_texts(docs, spark, monkeypatch):
+    monkeypatch.setattr(ngram_quality, "SLICE", 64)
+    size = sum(len((t or "").encode()) for _, t in docs.select("doc_id", "text").collect())
+    buckets = ngram_quality.bucket_count(docs)
+    assert 0 <= buckets * ngram_quality.BUCKET_BYTES - size < 64 * ngram_quality.BUCKET_BYTES
+    trusted, found = spark.createDataFrame([(3,), (6,)], "doc_id long"), []
+    for most in (1 << 24, 0):  # weights sent to every task, then joined
+        monkeypatch.setattr(ngram_quality, "MOST_SENT", most)
+        monkeypatch.setattr(ngram_quality, "MOST_IDS_SENT", most)
+        weights = ngram_quality.ngram_weights(docs, trusted)
+        assert {len(r.weights) for r in weights.collect()} == {64} and weights.count() * 64 == buckets
+        rows = ngram_quality.quality_verdicts(docs, weights).collect()
+        found.append({r.doc_id: (r.text, r.kept, r.ratio and round(r.ratio, 6)) for r in rows})
+        assert len(rows) == docs.count()
+    assert found[0] == found[1] and found[0][3][2] > 0
+
+
 def test_groups_match_all_pairs_of_fingerprints(docs, no_docs):
     prints = {}
     for doc_id, text in docs.select("doc_id", "text").collect():
