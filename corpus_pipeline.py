@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from recallkit.llm import ngram_quality, passage_dedup, personal_data, simhash_groups
 from recallkit.llm.queries import packed
+from recallkit.llm.row_keys import with_row_keys
 from recallkit.session import work_dir
 from recallkit.sources.tables import read_table
 
@@ -39,12 +40,13 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Of rows that repeat both id and text one stays.  Rows without an id are in
-    no group's way and stay, again once for each text.
+    Of rows that repeat both id and text one stays.  Different texts under one
+    id are judged each on its own, and so are rows without an id, which come last.
     """
-    groups = simhash_groups.near_copy_groups(docs)
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    keyed = with_row_keys(docs)
+    groups = simhash_groups.near_copy_groups(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    others = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_row")).distinct()
+    return keyed.join(others, "_row", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

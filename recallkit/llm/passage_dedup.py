@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from recallkit.llm.row_keys import with_row_keys
 from recallkit.llm.words import WordHashes, run_hashes, split_words
 
 PHRASE = 20
@@ -227,22 +228,24 @@ def without_repeated_passages(docs: DataFrame, phrase: int = PHRASE, anchor: int
 
     Phrases are judged on the texts as given, not on what is left.  Spacing
     between kept words stays.  A null text stays null with no words; a text
-    shorter than a phrase stays whole.  doc_id should identify a document: rows
-    that repeat one count as the same place, so neither is cut for the other,
-    and a row without doc_id is returned as it is.  Other columns are kept;
-    columns named n_words or n_removed are replaced.
+    shorter than a phrase stays whole.  Rows that repeat both doc_id and text count
+    as the same place, so neither is cut for the other; of different texts under
+    one id either may come first, and rows without an id come last.  Other
+    columns are kept; columns named n_words or n_removed are replaced.
     """
     docs = docs.drop("n_words", "n_removed")
+    keyed = with_row_keys(docs)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = F.lit(int(size // BLOCK_BYTES) + 1)
-    block = lambda: F.pmod(F.xxhash64(F.col("doc_id").cast("long")), blocks).alias("_block")
-    phrases = repeated_phrases(docs, phrase, anchor).withColumn("_block", block())
+    block = lambda key: F.pmod(F.xxhash64(F.col(key)), blocks)
+    phrases = repeated_phrases(keyed.select(F.col("_row").alias("doc_id"), "text"), phrase, anchor).withColumn(
+        "_block", block("doc_id"))
     schema = StructType([*docs.schema.fields, StructField("n_words", LongType()), StructField("n_removed", LongType())])
     names = docs.columns
 
     def locate(texts: pa.Table, wanted: pa.Table) -> pa.Table:
         block_words = BlockWords()
-        ids, column = texts["doc_id"].to_pylist(), texts["text"].to_pylist()
+        ids, column = texts["_row"].to_pylist(), texts["text"].to_pylist()
         words = [block_words.encode(split_words(t)) for t in column]
         sizes = [len(w) // BlockWords.CODE for w in words]
         removed = [0] * len(ids)
@@ -255,7 +258,7 @@ def without_repeated_passages(docs: DataFrame, phrase: int = PHRASE, anchor: int
                 machine.add(place[int(owners[begin])], starts[begin:end].astype(np.int64), first[begin:end])
             machine.compile()
             for i, doc_id in enumerate(ids):
-                if doc_id is not None and sizes[i] >= phrase:
+                if sizes[i] >= phrase:
                     gone = machine.repeats(doc_id, words[i])
                     if gone.any():
                         removed[i], column[i] = int(gone.sum()), cut_words(column[i], gone)
@@ -263,5 +266,5 @@ def without_repeated_passages(docs: DataFrame, phrase: int = PHRASE, anchor: int
         return out.append_column("n_words", pa.array(sizes, pa.int64())).append_column(
             "n_removed", pa.array(removed, pa.int64()))
 
-    return docs.withColumn("_block", block()).groupBy("_block").cogroup(phrases.groupBy("_block")).applyInArrow(
+    return keyed.withColumn("_block", block("_row")).groupBy("_block").cogroup(phrases.groupBy("_block")).applyInArrow(
         locate, schema)

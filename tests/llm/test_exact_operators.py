@@ -12,6 +12,7 @@ import tokenizers
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from recallkit.llm import (
     chat_format, length_buckets, ngram_quality, passage_dedup, personal_data, simhash_groups, vector_search, word_bpe,
 )
@@ -76,6 +77,20 @@ def test_words_of_phrases_that_start_earlier_go(docs, no_docs):
     assert passage_dedup.without_repeated_passages(no_docs).count() == 0
 
 
+def test_rows_that_share_or_lack_an_id_are_cut_and_dropped_alone(spark):
+    passage, own = " ".join(f"p{i}" for i in range(30)), lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(1, f"{own('a')} {passage}"), (2, own("b")), (2, f"{passage} {own('c')}"), (None, f"{own('d')} {passage}"),
+            (None, own("e")), (3, own("f")), (3, own("f"))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    left = sorted((r.doc_id or 0, r.n_removed, r.text.strip()) for r in passage_dedup.without_repeated_passages(df).collect())
+    assert left == sorted([(1, 0, rows[0][1]), (2, 0, own("b")), (2, 30, own("c")), (0, 30, own("d")), (0, 0, own("e")),
+                           (3, 0, own("f")), (3, 0, own("f"))])
+    # The second text of id 2 copies that of id 1; the first one is clean.
+    copies = spark.createDataFrame([(1, own("a")), (2, own("b")), (2, own("a")), (None, own("b")), (None, own("g"))], df.schema)
+    kept = corpus_pipeline.drop_near_copies(spark, copies, "").collect()
+    assert {tuple(r) for r in kept} == {(1, own("a")), (2, own("b")), (None, own("g"))} and len(kept) == 3
+
+
 def test_fixed_forms_match_plain_patterns():
     # Invented addresses and numbers.
     texts = ["a.b@c.de, x@y z@q.r.s. @a.b a@@b.c d@e-f.g@h.i", "1.2.3.4.5.6.7.8 256.1.1.1 0010.1.1.1 1.2.3",
