@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallkit.llm import (
-    language_id, length_buckets, ngram_quality, passage_dedup, personal_data, quality_grades, simhash_groups,
+    language_id, length_buckets, merkle_manifest, ngram_quality, passage_dedup, personal_data, quality_grades, simhash_groups,
     vector_search, word_bpe,
 )
 from recallkit.llm.words import word_array
 from recallkit.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def sha256(text: Column) -> Column:
@@ -109,3 +110,18 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer: str | None
 def training_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's tokens, cut to the longest length and packed into batches with little padding."""
     return packed(read_table(spark, tables_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hash-tree proof of every document, tried on a copy in which every third text lost its capital letters."""
+    docs = read_table(spark, tables_dir, "documents")
+    fields = lambda text: [F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text]
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaf = merkle_manifest.leaf_digest(*fields(F.col("text")))
+    offered = F.when(changed, merkle_manifest.leaf_digest(*fields(F.translate("text", UPPER, LOWER)))).otherwise(leaf)
+    proven = merkle_manifest.with_proofs(
+        docs.select("doc_id", "lang", leaf.alias("leaf"), offered.alias("offered")), "lang", ["doc_id"])
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", merkle_manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+        merkle_manifest.folded_root(F.col("offered"), F.col("path")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
