@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallkit.llm import (
-    language_id, length_buckets, merkle_manifest, ngram_quality, passage_dedup, personal_data, quality_grades, simhash_groups,
-    vector_search, word_bpe,
+    language_id, length_buckets, merkle_manifest, metric_links, ngram_quality, passage_dedup, personal_data,
+    quality_grades, simhash_groups, vector_search, whitening, word_bpe,
 )
 from recallkit.llm.words import word_array
 from recallkit.sources.tables import read_table
@@ -125,3 +125,18 @@ def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", merkle_manifest.proof_digest(F.col("path")).alias("proof_sha256"),
         merkle_manifest.folded_root(F.col("offered"), F.col("path")).alias("folded_root")).withColumn(
         "verified", F.col("folded_root") == F.col("root"))
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of every vector among those with its label, and whether it stays when one of each group does."""
+    groups = metric_links.near_vector_groups(read_table(spark, tables_dir, "embeddings"), least_cosine=0.98)
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the eight principal axes of all vectors, scaled to variance one."""
+    scaled = vector_search.scaled_components(F.col("embedding"), 1024)
+    vectors = read_table(spark, tables_dir, "embeddings").select(
+        "vec_id", F.transform(scaled, lambda c: c + 100_000).alias("x"))
+    return whitening.whitened(vectors).select(
+        "vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
