@@ -19,6 +19,8 @@ from recallkit.session import checkpointed
 
 # Components whose variance is below this share of the largest carry rounding errors only.
 LEAST_VARIANCE = 1e-12
+# Vectors or matrices that one task adds up.
+ADDED = 64
 # Largest deviation that surely fits 64 bits.
 LARGEST = 2.0 ** 63 * (1 - 1e-9)
 
@@ -41,38 +43,45 @@ def _centred(vectors: np.ndarray, n: int, sums: np.ndarray) -> np.ndarray:
     return (vectors * n - sums) / n
 
 
-def weighted_fit(distinct: DataFrame, vector: str, weight: str, width: int) -> Fit:
+def _added(parts: DataFrame) -> np.ndarray:
+    """Sum of the arrays in ``parts`` (task, total), added ``ADDED`` at a time so that few reach the driver."""
+    kind = parts.schema["total"].dataType.simpleString()
+
+    def add(some: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"task": some["task"][:1], "total": [np.sum(np.stack(list(some["total"])), axis=0)]})
+
+    for span in (ADDED, ADDED ** 2):
+        parts = parts.groupBy(F.floor(F.col("task") / span)).applyInPandas(add, f"task int, total {kind}")
+    return np.sum(np.stack([row["total"] for row in parts.select("total").collect()]), axis=0)
+
+
+def weighted_fit(distinct: DataFrame, vector: str, weight: str) -> Fit:
     """Fit over ``distinct``, each row counted ``weight`` times.
 
-    Every task adds up its rows and returns one vector or matrix of ``width``
-    columns; these are summed by row before they reach the driver.
+    Every task adds up its own rows and returns one vector or matrix.
     """
     def summed(add, kind: str) -> np.ndarray:
         def run(batches):
-            total = None
+            total, task = None, 0
             for batch in batches:
                 if len(batch):
                     part = add(_matrix(batch["v"]), batch["w"].to_numpy())
-                    total = part if total is None else total + part
+                    total, task = part if total is None else total + part, batch["task"].iloc[0]
             if total is not None:
-                rows = np.atleast_2d(total)
-                yield pd.DataFrame({"row": np.repeat(np.arange(len(rows)), width),
-                                    "column": np.tile(np.arange(width), len(rows)), "value": rows.ravel()})
+                yield pd.DataFrame({"task": [task], "total": [total.ravel()]})
 
-        parts = distinct.select(F.col(vector).alias("v"), F.col(weight).alias("w")).mapInPandas(
-            run, f"row int, column int, value {kind}")
-        found = parts.groupBy("row", "column").agg(F.sum("value").alias("value")).toPandas().sort_values(["row", "column"])
-        return found["value"].to_numpy().reshape(-1, width)
+        return _added(distinct.select(
+            F.spark_partition_id().alias("task"), F.col(vector).alias("v"), F.col(weight).alias("w")).mapInPandas(
+            run, f"task int, total array<{kind}>"))
 
     n = distinct.agg(F.sum(weight)).first()[0]
-    whole = "bigint" in dict(distinct.dtypes)[vector]
-    sums = summed(lambda v, w: w @ v, "long" if whole else "double")[0]
+    sums = summed(lambda v, w: w @ v, "long" if "bigint" in dict(distinct.dtypes)[vector] else "double")
 
     def product(v, w):
         centred = _centred(v, n, sums)
         return (centred * w[:, None]).T @ centred
 
-    return Fit(n, sums, summed(product, "double") / n)
+    return Fit(n, sums, summed(product, "double").reshape(len(sums), -1) / n)
 
 
 def principal_axes(fit: Fit, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +120,7 @@ def whitened(vectors: DataFrame, components: int = 8, count_copies: bool = True)
         return empty
     distinct = distinct.where(F.size("x") == widths["width"]).withColumn(
         "weight", F.col("copies") if count_copies else F.lit(1).cast("long"))
-    fit = weighted_fit(distinct, "x", "weight", widths["width"])
+    fit = weighted_fit(distinct, "x", "weight")
     values, axes = principal_axes(fit, components)
     if not len(values):
         return empty
@@ -129,7 +138,7 @@ def whitened(vectors: DataFrame, components: int = 8, count_copies: bool = True)
 
     done = checkpointed(distinct.mapInPandas(
         project, "x array<long>, copies long, weight long, deviation long, z array<double>"))
-    error = np.abs(weighted_fit(done, "z", "weight", len(values)).covariance - np.eye(len(values))).max()
+    error = np.abs(weighted_fit(done, "z", "weight").covariance - np.eye(len(values))).max()
     share = F.array(*(F.lit(float(v)) for v in values / np.trace(fit.covariance)))
     return join_to_copies(rows, done, ["x"]).select(
         "vec_id", "deviation", F.posexplode("z").alias("at", "whitened")).select(
