@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallkit.operators import publishing, service
 from recallkit.operators.periods import batch_month
-from recallkit.session import checkpointed
+from recallkit.plans.ingest import land_months
+from recallkit.session import checkpointed, work_dir
 from recallkit.sinks.publish import publish_months
-from recallkit.sources import paged_service
+from recallkit.sources.paged_service import service_pages
 from recallkit.sources.tables import api_responses, file_listing, recall_records
 
 
@@ -30,23 +35,48 @@ def api_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return service.api_error_summary(api_responses(spark, tables_dir))
 
 
-def read_service(spark: SparkSession, start: str, end: str, endpoint: str = "food/enforcement",
-                 responses_path: str | None = None, url: str | None = None,
-                 api_key_env: str | None = None, page_size: int = 100,
-                 first_offset: int = 0, requests_per_minute: int = 200) -> DataFrame:
-    """Read a report-date range from the paged service (live, or replayed from stored answers)."""
-    paged_service.register(spark)
-    reader = (spark.read.format("recall_service").option("start", start).option("end", end)
-              .option("endpoint", endpoint).option("page_size", page_size)
-              .option("first_offset", first_offset)
-              .option("requests_per_minute", requests_per_minute))
-    if responses_path is not None:
-        reader = reader.option("transport", "replay").option("responses", responses_path)
+def read_service(spark: SparkSession, url: str, start: str, end: str, endpoint: str = "food/enforcement",
+                 api_key_env: str | None = None, fail_on_unreadable: bool = True) -> DataFrame:
+    """Every record of a report-date range (yyyyMMdd) from the live service.
+
+    The answers are stored once before they are read, so the service is asked once.
+    """
+    pages = checkpointed(service_pages(spark, url, start, end, [endpoint], api_key_env))
+    return service.page_records(service.with_readable(pages), fail_on_unreadable)
+
+
+def backfill_months(spark: SparkSession, tables_dir: str, endpoints: list[str] | None = None,
+                    first: datetime.date | None = None, last: datetime.date | None = None,
+                    out: str | None = None, url: str | None = None, api_key_env: str | None = None) -> DataFrame:
+    """Land all months from ``first`` to ``last`` of every endpoint in one run; one row for each with its outcome.
+
+    Replays stored answers, by default all of them, or asks the service at
+    ``url``, which needs all three limits.  Files go to ``out``/months.  Months
+    that fail keep their earlier file and can be asked for again.
+    """
+    root = out or work_dir(spark, "backfill")
+    if url is not None:
+        if not (endpoints and first and last):
+            raise ValueError("a live backfill needs endpoints, first and last month")
+        end = (last.replace(day=1) + datetime.timedelta(days=31)).replace(day=1) - datetime.timedelta(days=1)
+        pages = service.full_month_responses(service_pages(
+            spark, url, first.replace(day=1).strftime("%Y%m%d"), end.strftime("%Y%m%d"), endpoints, api_key_env))
     else:
-        reader = reader.option("transport", "http").option("url", url)
-        if api_key_env:
-            reader = reader.option("api_key_env", api_key_env)
-    return reader.load()
+        stored = service.full_month_responses(api_responses(spark, tables_dir))
+        if endpoints is not None:
+            stored = stored.where(F.col("endpoint").isin(endpoints))
+        if first is not None:
+            stored = stored.where(F.col("month") >= first.replace(day=1))
+        if last is not None:
+            stored = stored.where(F.col("month") <= last)
+        pages = service.latest_crawl_pages(stored, ("endpoint", "month"))
+    return land_months(spark, pages.select("endpoint", "month", "skip", "http_status", "body"),
+                       os.path.join(root, "months"), os.path.join(root, f"staging-{uuid.uuid4().hex[:12]}"))
+
+
+def service_lag_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from a month's end until the service was first crawled completely for it, per endpoint."""
+    return service.service_lag_by_month(api_responses(spark, tables_dir))
 
 
 def scan_paged_source(spark: SparkSession, tables_dir: str, endpoint: str = "food/enforcement",

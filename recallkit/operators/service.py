@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recallkit.functions import compact_date
-from recallkit.schema import ENVELOPE_SCHEMA, RECORD_SCHEMA
+from recallkit.schema import ENVELOPE_SCHEMA, RECORD_SCHEMA, STRICT_JSON
 
 _END = "end of body"
 
@@ -28,7 +28,7 @@ def is_json(body: str = "body") -> Column:
     array elements, a text with anything behind its value does not parse or
     gives another number of elements.
     """
-    listed = F.from_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{_END}"]')), "array<string>")
+    listed = F.from_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{_END}"]')), "array<string>", STRICT_JSON)
     return F.coalesce((F.size(listed) == 2) & (F.get(listed, F.lit(1)) == _END), F.lit(False))
 
 
@@ -122,13 +122,30 @@ def valid_windows(responses: DataFrame) -> DataFrame:
     }).where(F.col("_window_from").isNotNull() & F.col("_window_to").isNotNull())
 
 
-def latest_crawl_per_window(responses: DataFrame) -> DataFrame:
-    """Requests of each window's chosen crawl: the one whose first request is latest."""
-    crawls = responses.groupBy("endpoint", "window_start", "window_end", "crawl_id").agg(
-        F.min("requested_at").alias("_started"))
-    chosen = crawls.groupBy("endpoint", "window_start", "window_end").agg(
+WINDOW = ("endpoint", "window_start", "window_end")
+
+
+def latest_crawl_pages(responses: DataFrame, window: tuple[str, ...] = WINDOW) -> DataFrame:
+    """One row per ``window`` and skip: the latest request of the window's chosen crawl.
+
+    The crawl whose first request is latest is chosen, of equal ones that with
+    the greater id.
+    """
+    crawls = responses.groupBy(*window, "crawl_id").agg(F.min("requested_at").alias("_started"))
+    chosen = crawls.groupBy(*window).agg(
         F.max(F.struct("_started", "crawl_id")).getField("crawl_id").alias("crawl_id"))
-    return responses.join(chosen, ["endpoint", "window_start", "window_end", "crawl_id"], "left_semi")
+    return latest_per_skip(responses.join(chosen, [*window, "crawl_id"], "left_semi"), (*window, "crawl_id", "skip"))
+
+
+def page_is_readable(valid_body: Column) -> Column:
+    """Whether a page can be used: 404 means that nothing is there, 200 needs a valid body."""
+    status = F.col("http_status")
+    return F.coalesce((status == 404) | ((status == 200) & valid_body), F.lit(False))
+
+
+def with_readable(pages: DataFrame) -> DataFrame:
+    """``pages`` with ``readable``, false for all pages of a window if one of them cannot be used."""
+    return pages.withColumn("readable", F.min(page_is_readable(is_json("body"))).over(Window.partitionBy(*WINDOW)))
 
 
 def stored_pages(responses: DataFrame, endpoint: str, start: str | None = None,
@@ -146,11 +163,40 @@ def stored_pages(responses: DataFrame, endpoint: str, start: str | None = None,
     if end is not None:
         rows = rows.where(F.col("window_end") <= end)
     rows = valid_windows(rows).where("_window_from <= _window_to").select(responses.columns)
-    window = ["endpoint", "window_start", "window_end"]
-    pages = latest_per_skip(latest_crawl_per_window(rows), (*window, "crawl_id", "skip"))
-    status = F.col("http_status")
-    fine = F.coalesce((status == 404) | ((status == 200) & is_json("body")), F.lit(False))
-    return pages.withColumn("readable", F.min(fine).over(Window.partitionBy(*window)))
+    return with_readable(latest_crawl_pages(rows))
+
+
+def full_month_responses(responses: DataFrame) -> DataFrame:
+    """Requests for one whole calendar month, with ``month`` (its first day)."""
+    first, last = F.col("_window_from"), F.col("_window_to")
+    return valid_windows(responses).where((first == F.trunc(first, "MM")) & (last == F.last_day(first))).withColumn(
+        "month", first).drop("_window_from", "_window_to")
+
+
+def service_lag_by_month(responses: DataFrame) -> DataFrame:
+    """Per endpoint and whole calendar month: crawls, when one first fetched it completely, and how long after its end.
+
+    A crawl that starts behind the first record is never complete.  The lag is
+    zero or negative where the month was complete before it was over.
+    """
+    rows = full_month_responses(responses)
+    crawls = rows.groupBy("endpoint", "month", "crawl_id").agg(F.max("requested_at").alias("finished"))
+    complete = crawl_completeness(rows.drop("month")).where("complete and first_skip = 0").select(
+        "crawl_id", F.lit(True).alias("complete"))
+    finished = F.min(F.when(F.col("complete"), F.col("finished")))
+    return crawls.join(complete, "crawl_id", "left").groupBy("endpoint", "month").agg(
+        F.countDistinct("crawl_id").alias("crawls"), finished.alias("first_complete_at")).withColumn(
+        "lag_days", F.datediff(F.date_from_unix_date(F.floor(F.unix_seconds("first_complete_at") / 86400).cast("int")),
+                               F.last_day("month")))
+
+
+def record_lines(results: Column, page_size: int = 100) -> Column:
+    """The records of a page as texts that each are one JSON array of at most ``page_size`` of them."""
+    # Objects are JSON text already; any other element is written as a JSON value.
+    value = lambda e: F.when(e.startswith("{"), e).otherwise(F.regexp_replace(F.to_json(F.array(e)), r"^\[|\]$", ""))
+    starts = F.when(F.size(results) > 0, F.sequence(F.lit(1), F.size(results), F.lit(page_size)))
+    return F.transform(starts, lambda at: F.concat(
+        F.lit("["), F.array_join(F.transform(F.slice(results, at, page_size), value), ","), F.lit("]")))
 
 
 def unreadable_windows(pages: DataFrame) -> DataFrame:

@@ -20,9 +20,10 @@ def month_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _month_of(path_column, root: str):
+    """Name of the file or folder below ``root``; a partition folder ``column=name`` counts as ``name``."""
     base = root.removeprefix("file:").rstrip("/") + "/"
-    inside = F.substring(F.regexp_replace(path_column, "^file:", ""), len(base) + 1, 1 << 30)
-    return F.substring_index(inside, "/", 1)
+    inside = F.substring(F.regexp_replace(path_column, "^file:/*", "/"), len(base) + 1, 1 << 30)
+    return F.regexp_replace(F.substring_index(inside, "/", 1), "^[^=]*=", "")
 
 
 def month_records(spark: SparkSession, root: str) -> DataFrame:
@@ -39,18 +40,20 @@ def month_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_if_larger(spark: SparkSession, staged_root: str, published_root: str,
-                   measure: str = "bytes") -> DataFrame:
+                      measure: str = "bytes", staged_prefix: str = "") -> DataFrame:
     """Decide per staged month file and copy the new and grown ones.
 
     A month is published when no published copy exists or the staged one is
     strictly larger, in bytes (``measure="bytes"``) or in records
     (``measure="rows"``, for landing-line files); an empty staged file is
     skipped.  Byte sizes are only comparable between files of the same
-    writer.  A missing published folder counts as empty.  Returns the
-    decisions.
+    writer.  A missing published folder counts as empty.  The published file
+    gets exactly the staged bytes and replaces the old one in one step; months
+    that Spark staged as partition folders are named by ``staged_prefix``
+    (``column=``) and their path.  Returns the decisions.
     """
     size = {"bytes": month_sizes, "rows": month_records}[measure]
     decisions = checkpointed(compare_manifests(size(spark, staged_root),
                                                size(spark, published_root), ["path"]))
-    publish_months(spark, decisions, staged_root, published_root)
+    publish_months(spark, decisions, staged_root, published_root, staged_prefix=staged_prefix)
     return decisions

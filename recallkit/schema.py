@@ -68,5 +68,8 @@ RESPONSES_SCHEMA = T.StructType([
     T.StructField("body", T.StringType(), True),
 ])
 
+# Parser options under which only text that follows the JSON standard is JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 HIGH_RISK_CLASS = "Class I"
 STANDARD_CLASSES = ("Class I", "Class II", "Class III")

@@ -1,24 +1,17 @@
 """Reader for the paged recall search service, as a Python Data Source.
 
 The service answers ``limit``/``skip`` pages of records for a report-date
-window.  ``partitions()`` (on the driver) deals one calendar-month window to
-each task; ``read()`` (on executors) pages through its window, advancing by
-the number of records received and stopping on a 404, an empty page or a
-short page.  Any other status, or a page that is not a JSON object, fails the
-read rather than silently returning a partial month.
-
-Two transports answer requests:
-
-* ``http``: the live service.  The API key is read from the environment
-  variable named by the ``api_key_env`` option and never appears in errors.
-  Tasks share the request budget: with N windows each task pauses
-  ``N * 60 / requests_per_minute`` seconds after every request.
-* ``replay``: stored answers of earlier crawls (a Parquet table with the
-  columns of ``api_responses``).  Per window it answers from the crawl whose
-  first request is latest, and per skip from that crawl's latest request.
-
-This module only imports the standard library, pyarrow and pyspark, so its
-classes can be shipped to Python workers by value.
+window.  The reader returns each answer as it came, one row per page with
+status and body, in the layout in which crawls are stored; judging and
+unwrapping them is the same Spark code for live and stored pages.
+
+Windows are calendar months.  They are dealt to a few lanes, one task each,
+and every lane waits between its requests, retries included, so that all tasks
+together stay within ``requests_per_minute`` however many windows there are.  A
+lane goes on with its next window whatever a window answers.
+
+This module imports only the standard library and pyspark, so that its classes
+can be shipped to Python workers by value.
 """
 
 from __future__ import annotations
@@ -34,24 +27,8 @@ import urllib.request
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-# Record fields sent by the service, in order.
-RECORD_FIELDS = (
-    "recall_number", "event_id", "product_type", "classification", "status",
-    "recalling_firm", "voluntary_mandated", "product_description",
-    "reason_for_recall", "city", "state", "country", "distribution_pattern",
-    "recall_initiation_date", "center_classification_date", "termination_date",
-    "report_date", "code_info", "product_quantity", "address_1", "postal_code",
-    "initial_firm_notification",
-)
-
-SERVICE_SCHEMA = (
-    "endpoint string, window_start string, window_end string, skip int, position int, "
-    + ", ".join(f"{name} string" for name in RECORD_FIELDS)
-)
-
-
-class ServiceError(RuntimeError):
-    """The service gave an answer that does not allow a complete read."""
+PAGE_SCHEMA = ("endpoint string, window_start string, window_end string, skip int, page_limit int, "
+               "requested_at timestamp, http_status int, body string")
 
 
 def month_windows(start: str, end: str) -> list[tuple[str, str]]:
@@ -70,207 +47,101 @@ def month_windows(start: str, end: str) -> list[tuple[str, str]]:
     return windows
 
 
-class HttpTransport:
-    """Requests pages from the live service."""
+class LiveService:
+    """Requests pages over HTTP, no faster than one every ``pause`` seconds."""
 
-    throttled = True
-
-    def __init__(self, base_url: str, api_key_env: str | None = None, timeout: float = 60.0,
-                 retries: int = 3):
+    def __init__(self, base_url: str, api_key_env: str | None = None, pause: float = 0.3,
+                 timeout: float = 60.0, retries: int = 3):
         self.base_url = base_url.rstrip("/")
         self.api_key = os.environ.get(api_key_env) if api_key_env else None
-        self.timeout = timeout
-        self.retries = retries
-
-    def start_offset(self, endpoint, window_start, window_end, default: int) -> int:
-        return default
+        self.pause, self.timeout, self.retries = pause, timeout, retries
 
-    def _redact(self, text: str) -> str:
+    def _text(self, data: bytes) -> str:
+        text = data.decode("utf-8", "replace")
         return text.replace(self.api_key, "***") if self.api_key else text
 
-    def fetch(self, endpoint, window_start, window_end, skip, limit) -> tuple[int, str | None]:
-        params = {
-            "search": f"report_date:[{window_start} TO {window_end}]",
-            "limit": str(limit),
-            "skip": str(skip),
-        }
+    def _request(self, url: str) -> tuple[int, str | None]:
+        try:
+            with urllib.request.urlopen(url, timeout=self.timeout) as answer:
+                return answer.status, self._text(answer.read())
+        except urllib.error.HTTPError as err:
+            return err.code, self._text(err.read()) if err.fp else None
+        except OSError:  # No answer; its message could hold the address with the key.
+            return 503, None
+
+    def fetch(self, endpoint: str, window_start: str, window_end: str, skip: int, limit: int) -> tuple[int, str | None]:
+        """Status and body of one page; busy or failing servers are asked again, 503 stands for no answer."""
+        params = {"search": f"report_date:[{window_start} TO {window_end}]", "limit": limit, "skip": skip}
         if self.api_key:
             params["api_key"] = self.api_key
         url = f"{self.base_url}/{endpoint}.json?{urllib.parse.urlencode(params)}"
         for attempt in range(self.retries + 1):
-            try:
-                with urllib.request.urlopen(url, timeout=self.timeout) as answer:
-                    return answer.status, answer.read().decode("utf-8")
-            except urllib.error.HTTPError as err:
-                if err.code == 429 and attempt < self.retries:
-                    time.sleep(2 ** attempt)
-                    continue
-                body = err.read().decode("utf-8", "replace") if err.fp else None
-                return err.code, body
-            except (urllib.error.URLError, OSError) as err:
-                if attempt < self.retries:
-                    time.sleep(2 ** attempt)
-                    continue
-                raise ServiceError(self._redact(f"request failed: {err}")) from None
-        raise ServiceError("request failed after retries")
-
-
-class ReplayTransport:
-    """Answers requests from stored responses of earlier crawls."""
-
-    throttled = False
-
-    def __init__(self, path: str):
-        self.path = path
-        self._cache: dict = {}
-
-    def _window(self, endpoint, window_start, window_end) -> dict[int, tuple[int, str | None]]:
-        key = (endpoint, window_start, window_end)
-        if key not in self._cache:
-            import pyarrow as pa
-            import pyarrow.compute as pc
-            import pyarrow.dataset as ds
-
-            # Hive-style folders (endpoint=/window_start=) let each task read
-            # only its own window; a single file is filtered by row groups.
-            data = ds.dataset(self.path.removeprefix("file:"), format="parquet", partitioning="hive")
-
-            def text(name):
-                # Partition folders may have been read back as numbers.
-                return pc.field(name).cast(pa.string())
-
-            table = data.to_table(
-                columns=["request_id", "crawl_id", "skip", "requested_at", "http_status", "body"],
-                filter=(text("endpoint") == endpoint)
-                & (text("window_start") == window_start)
-                & (text("window_end") == window_end),
-            ).to_pylist()
-            started: dict[int, object] = {}
-            for row in table:
-                c = row["crawl_id"]
-                if c not in started or row["requested_at"] < started[c]:
-                    started[c] = row["requested_at"]
-            pages: dict[int, tuple] = {}
-            if started:
-                crawl = max(started, key=lambda c: (started[c], c))
-                for row in table:
-                    if row["crawl_id"] != crawl:
-                        continue
-                    rank = (row["requested_at"], row["request_id"])
-                    if row["skip"] not in pages or rank > pages[row["skip"]][0]:
-                        pages[row["skip"]] = (rank, row["http_status"], row["body"])
-            self._cache[key] = {s: (v[1], v[2]) for s, v in pages.items()}
-        return self._cache[key]
-
-    def start_offset(self, endpoint, window_start, window_end, default: int) -> int | None:
-        """The chosen crawl's first skip; None when no crawl of the window was stored."""
-        pages = self._window(endpoint, window_start, window_end)
-        return min(pages) if pages else None
-
-    def fetch(self, endpoint, window_start, window_end, skip, limit) -> tuple[int, str | None]:
-        return self._window(endpoint, window_start, window_end).get(skip, (404, None))
-
-
-def read_window(transport, endpoint: str, window_start: str, window_end: str,
-                page_size: int = 100, first_offset: int = 0, pause: float = 0.0,
-                end_statuses: tuple[int, ...] = (404,)):
-    """Yield (skip, position, record) for every record of one window.
-
-    A status in ``end_statuses`` means "no more records" (the service answers
-    404 when nothing matches); any other non-200 status fails the read.  A
-    page that holds no record yields one ``(skip, None, None)`` marker, so
-    callers can count every page requested.
+            time.sleep(self.pause if not attempt else max(self.pause, 2.0 ** attempt))
+            status, body = self._request(url)
+            if status != 429 and status < 500:
+                break
+        return status, body
+
+
+def records_on(body: str | None) -> int:
+    """Number of records of a page; none if the body cannot be read."""
+    try:
+        page = json.loads(body or "")
+    except ValueError:
+        return 0
+    results = page.get("results") if isinstance(page, dict) else None
+    return len(results) if isinstance(results, list) else 0
+
+
+def read_window(service, endpoint: str, window_start: str, window_end: str, page_size: int = 100):
+    """Yield the rows of ``PAGE_SCHEMA`` for one window.
+
+    The next page starts behind the records received.  Reading ends with an
+    answer other than 200, an empty page or one with fewer than ``page_size`` records.
     """
-    skip = transport.start_offset(endpoint, window_start, window_end, first_offset)
-    if skip is None:
-        return
+    skip = 0
     while True:
-        status, body = transport.fetch(endpoint, window_start, window_end, skip, page_size)
-        if pause:
-            time.sleep(pause)
-        if status in end_statuses:
-            yield skip, None, None
+        status, body = service.fetch(endpoint, window_start, window_end, skip, page_size)
+        yield (endpoint, window_start, window_end, skip, page_size,
+               datetime.datetime.now(datetime.timezone.utc), status, body)
+        received = records_on(body) if status == 200 else 0
+        if received < page_size:
             return
-        if status != 200:
-            raise ServiceError(
-                f"{endpoint} answered {status} for {window_start}-{window_end} at skip {skip}")
-        try:
-            doc = json.loads(body) if body is not None else None
-        except ValueError:
-            doc = None
-        if not isinstance(doc, dict):
-            raise ServiceError(
-                f"{endpoint} sent a body that is not a JSON object for "
-                f"{window_start}-{window_end} at skip {skip}")
-        results = doc.get("results") or []
-        if not results:
-            yield skip, None, None
-        for position, record in enumerate(results):
-            yield skip, position, record
-        if len(results) < page_size:
-            return
-        skip += len(results)
-
+        skip += received
 
-def _text(value):
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value)
 
+class Lane(InputPartition):
+    """Windows (endpoint, first day, last day) that one task reads one after the other."""
 
-class _WindowPartition(InputPartition):
-    def __init__(self, window_start: str, window_end: str):
-        super().__init__((window_start, window_end))
-        self.window_start = window_start
-        self.window_end = window_end
+    def __init__(self, windows: list[tuple[str, str, str]]):
+        super().__init__(0)
+        self.windows = windows
 
 
 class RecallServiceReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = options
-        self.endpoint = options.get("endpoint", "food/enforcement")
-        self.windows = month_windows(options["start"], options["end"])
         self.page_size = int(options.get("page_size", 100))
-        self.first_offset = int(options.get("first_offset", 0))
-        self.requests_per_minute = float(options.get("requests_per_minute", 200))
-        self.end_statuses = tuple(
-            int(code) for code in str(options.get("end_statuses", "404")).split(",") if code.strip())
-
-    def _transport(self):
-        if self.options.get("transport", "http") == "replay":
-            return ReplayTransport(self.options["responses"])
-        return HttpTransport(self.options["url"], self.options.get("api_key_env"))
+        self.lanes = int(options.get("lanes", 4))
+        self.pause = self.lanes * 60.0 / float(options.get("requests_per_minute", 200))
 
     def partitions(self):
-        return [_WindowPartition(s, e) for s, e in self.windows] or [_WindowPartition("", "")]
+        windows = [(endpoint.strip(), *window) for window in month_windows(self.options["start"], self.options["end"])
+                   for endpoint in self.options.get("endpoints", "food/enforcement").split(",")]
+        return [Lane(windows[n::self.lanes]) for n in range(self.lanes)]
 
     def read(self, partition):
-        if not partition.window_start:
-            return
-        transport = self._transport()
-        pause = 0.0
-        if transport.throttled and self.requests_per_minute > 0:
-            pause = len(self.windows) * 60.0 / self.requests_per_minute
-        for skip, position, record in read_window(
-                transport, self.endpoint, partition.window_start, partition.window_end,
-                self.page_size, self.first_offset, pause, self.end_statuses):
-            record = record if isinstance(record, dict) else {}
-            if position is None:
-                yield (self.endpoint, partition.window_start, partition.window_end, skip, None,
-                       *([None] * len(RECORD_FIELDS)))
-                continue
-            yield (self.endpoint, partition.window_start, partition.window_end, skip, position,
-                   *[_text(record.get(name)) for name in RECORD_FIELDS])
+        service = LiveService(self.options["url"], self.options.get("api_key_env"), self.pause)
+        for window in partition.windows:
+            yield from read_window(service, *window, self.page_size)
 
 
 class RecallServiceDataSource(DataSource):
     """``spark.read.format("recall_service")`` over one report-date range.
 
-    Options: ``start``, ``end`` (yyyyMMdd), ``endpoint``, ``page_size``,
-    ``first_offset``, ``requests_per_minute``, ``end_statuses`` (comma list of
-    statuses meaning "no more records", default ``404``), ``transport`` (``http`` or
-    ``replay``), ``url`` and ``api_key_env`` for http, ``responses`` (path of
-    stored responses) for replay.
+    Options: ``url``, ``start`` and ``end`` (yyyyMMdd), ``endpoints`` (comma
+    list), ``api_key_env`` (name of the environment variable holding the service
+    key), ``page_size``, ``requests_per_minute`` and ``lanes`` (tasks that share them).
     """
 
     @classmethod
@@ -278,12 +149,16 @@ class RecallServiceDataSource(DataSource):
         return "recall_service"
 
     def schema(self):
-        return SERVICE_SCHEMA
+        return PAGE_SCHEMA
 
     def reader(self, schema):
         return RecallServiceReader(self.options)
 
 
-def register(spark) -> None:
-    """Make ``format("recall_service")`` available in this session."""
+def service_pages(spark, url: str, start: str, end: str, endpoints=("food/enforcement",),
+                  api_key_env: str | None = None, requests_per_minute: int = 200):
+    """Pages of the live service for a report-date range, one row for each answer."""
     spark.dataSource.register(RecallServiceDataSource)
+    reader = spark.read.format("recall_service").options(
+        url=url, start=start, end=end, endpoints=",".join(endpoints), requests_per_minute=requests_per_minute)
+    return (reader.option("api_key_env", api_key_env) if api_key_env else reader).load()

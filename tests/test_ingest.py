@@ -1,75 +1,90 @@
-"""Monthly ingest decisions and publishing, with service reads built here."""
+"""Monthly ingest, backfill and the publishing of files, with service answers made up here."""
 
 from __future__ import annotations
 
 import datetime
+import json
 import os
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from recallkit.jobs import writes
-from recallkit.plans.ingest import ingest_month
+from recallkit.jobs import service, writes
+from recallkit.plans.ingest import UnreadablePages, ingest_month, land_months
+from recallkit.schema import RESPONSES_SCHEMA
+from recallkit.sinks import publish
 from recallkit.sources.json_files import scan_json_pages
-from recallkit.sources.paged_service import RECORD_FIELDS, SERVICE_SCHEMA
 
 AS_OF = datetime.date(2024, 2, 10)
 FILE = "recalls_2024_01.json"
+PAGES = "skip int, http_status int, body string"
 
 
-def reader(spark, n, fail=False):
-    """A stand-in service read holding ``n`` records (pages of 100)."""
-    def read_month(start, end):
-        rows = []
-        for i in range(n):
-            rec = {f: None for f in RECORD_FIELDS}
-            rec.update(recall_number=f"F-{i:07d}-2024", report_date="20240115")
-            rows.append(("food/enforcement", start, end, (i // 100) * 100, i % 100,
-                         *[rec[f] for f in RECORD_FIELDS]))
-        if n % 100 == 0:
-            rows.append(("food/enforcement", start, end, n, None, *([None] * len(RECORD_FIELDS))))
-        df = spark.createDataFrame(rows, SERVICE_SCHEMA)
-        if fail:
-            df = df.withColumn("skip", F.when(F.col("skip") >= 100, F.raise_error(F.lit("page failed")))
-                               .otherwise(F.col("skip")))
-        return df
-    return read_month
-
-
-def run(spark, scratch, n, fail=False):
-    row = ingest_month(spark, AS_OF, reader(spark, n, fail), os.path.join(scratch, "published"),
-                       os.path.join(scratch, f"staging-{n}-{fail}"), landed=None).first()
+def page(first, n):
+    return json.dumps({"results": [{"recall_number": f"F-{i:07d}-2024", "city": "A\n\"é\""} for i in range(first, first + n)]})
+
+
+def answers(n):
+    """Answers for a month of ``n`` records."""
+    pages = [(at, 200, page(at, min(100, n - at))) for at in range(0, n, 100)]
+    return pages if n % 100 else [*pages, (n, 404, '{"error": {}}')]
+
+
+def run(spark, scratch, pages):
+    row = ingest_month(spark, AS_OF, lambda first, last: spark.createDataFrame(pages, PAGES),
+                       f"{scratch}/published", f"{scratch}/staging-{len(os.listdir(scratch))}").first()
     return row["pages"], row["fetched"], row["stored"], row["decision"]
 
 
 def published_count(spark, scratch):
-    return scan_json_pages(spark, os.path.join(scratch, "published", FILE)).count()
+    return scan_json_pages(spark, f"{scratch}/published/{FILE}").count()
 
 
 def test_new_then_rerun_then_grown(spark, scratch):
-    assert run(spark, scratch, 250) == (3, 250, 0, "new")
-    assert published_count(spark, scratch) == 250
-    assert run(spark, scratch, 250) == (3, 250, 250, "skip")
+    assert run(spark, scratch, answers(250)) == (3, 250, 0, "new")
     assert published_count(spark, scratch) == 250
-    assert run(spark, scratch, 260) == (3, 260, 250, "grown")
+    assert run(spark, scratch, answers(250)) == (3, 250, 250, "skip")
+    assert run(spark, scratch, answers(260)) == (3, 260, 250, "grown")
     assert published_count(spark, scratch) == 260
-    assert run(spark, scratch, 200)[3] == "skip"
+    assert run(spark, scratch, answers(200))[3] == "skip"
     assert published_count(spark, scratch) == 260
+    with open(f"{scratch}/published/{FILE}", encoding="utf-8") as file:
+        lines = [json.loads(line) for line in file]
+    assert [len(line) for line in lines] == [100, 100, 60] and lines[0][3]["city"] == "A\n\"é\""
+    assert [r["recall_number"] for line in lines for r in line] == [f"F-{i:07d}-2024" for i in range(260)]
 
 
 def test_empty_month_publishes_nothing(spark, scratch):
-    assert run(spark, scratch, 0) == (1, 0, 0, "empty")
-    assert not os.path.exists(os.path.join(scratch, "published", FILE))
+    assert run(spark, scratch, answers(0)) == (1, 0, 0, "empty")
+    assert not os.path.exists(f"{scratch}/published")
+
 
+def test_every_page_counts_whatever_comes_before_it(spark, scratch):
+    assert run(spark, scratch, [(0, 200, page(0, 3)), (100, 200, page(100, 2)), (200, 404, None)]) == (3, 5, 0, "new")
 
-def test_failed_page_leaves_store_unchanged(spark, scratch):
-    run(spark, scratch, 150)
-    with pytest.raises(PySparkException):
-        run(spark, scratch, 250, fail=True)
+
+@pytest.mark.parametrize("status, body", [(500, None), (503, "{}"), (200, page(3, 50)[:-9]), (200, None),
+                                          (200, "{'results': []}"), (200, '{"results": [NaN]}')])
+def test_unreadable_page_leaves_store_unchanged(spark, scratch, status, body):
+    run(spark, scratch, answers(150))
+    # A short page comes first: a crawl may hold more behind it.
+    with pytest.raises(UnreadablePages):
+        run(spark, scratch, [(0, 200, page(0, 3)), (100, status, body)])
     assert published_count(spark, scratch) == 150
 
 
+def test_replayed_ingest_takes_the_latest_crawl_that_starts_with_the_month(spark, scratch):
+    at = datetime.datetime(2024, 2, 1, tzinfo=datetime.timezone.utc)
+    crawls = [(1, "20240131", 0, 90), (2, "20240115", 0, 7), (2, "20240115", 100, 4), (3, "20240131", 0, 5)]
+    started = [0, 5, 6, 2]
+    rows = [(n, crawl, "food/enforcement", "20240101", end, skip, 100, at + datetime.timedelta(hours=hour), 200, page(skip, size))
+            for n, ((crawl, end, skip, size), hour) in enumerate(zip(crawls, started))]
+    spark.createDataFrame(rows, RESPONSES_SCHEMA).write.parquet(f"{scratch}/api_responses.parquet")
+    spark.createDataFrame([], "batch_name string, landed_at timestamp").write.parquet(f"{scratch}/recall_records.parquet")
+    got = writes.monthly_ingest(spark, scratch, AS_OF, out=f"{scratch}/out").first()
+    assert (got["pages"], got["fetched"], got["decision"]) == (2, 11, "new")
+
+
 def test_refresh_ingests_then_rebuilds(spark, tables_small, scratch):
     rows = writes.monthly_refresh(spark, tables_small, out=scratch).collect()
     steps = {(r.step, r.name): r.rows for r in rows}
@@ -77,3 +92,76 @@ def test_refresh_ingests_then_rebuilds(spark, tables_small, scratch):
     assert {name for step, name in steps if step == "curate"} == {"merged", "enriched", "geo"}
     assert {name for step, name in steps if step == "marts"} == {"product", "geographic", "timeline", "firm"}
     assert steps[("curate", "merged")] == steps[("curate", "enriched")]
+
+
+def month_pages(spark, months):
+    rows = [(endpoint, datetime.date(2024, month, 1), *p) for (endpoint, month), pages in months.items() for p in pages]
+    return spark.createDataFrame(rows, f"endpoint string, month date, {PAGES}")
+
+
+def stored(root):
+    found = {}
+    for folder, _, names in os.walk(root):
+        for name in names:
+            if not name.startswith("."):
+                with open(os.path.join(folder, name), "rb") as file:
+                    found[os.path.relpath(os.path.join(folder, name), root)] = file.read()
+    return found
+
+
+def test_failed_months_keep_their_file_and_stop_no_other(spark, scratch):
+    food, drug = ("food/enforcement", 1), ("drug/enforcement", 1)
+    months = {food: answers(120), drug: answers(30), ("food/enforcement", 2): answers(0),
+              ("food/enforcement", 3): [(0, 200, page(0, 100)), (100, 500, None)],
+              ("food/enforcement", 4): [(0, 200, "[]")]}
+    land = lambda months, n: {(r.endpoint, r.month.month): (r.pages, r.outcome, r.records) for r in land_months(
+        spark, month_pages(spark, months), f"{scratch}/store", f"{scratch}/staging-{n}").collect()}
+    assert land(months, 1) == {
+        food: (2, "landed", 120), drug: (1, "landed", 30), ("food/enforcement", 2): (1, "empty", 0),
+        ("food/enforcement", 3): (2, "failed", 0), ("food/enforcement", 4): (1, "failed", 0)}
+    first = stored(f"{scratch}/store")
+    assert set(first) == {"food/enforcement/" + FILE, "drug/enforcement/" + FILE}
+    assert [len(json.loads(line)) for line in first["food/enforcement/" + FILE].splitlines()] == [100, 20]
+    land(months, 2)
+    assert stored(f"{scratch}/store") == first
+    assert land({food: [(0, 429, None)], drug: answers(31)}, 3)[food] == (1, "failed", 0)
+    again = stored(f"{scratch}/store")
+    assert again["food/enforcement/" + FILE] == first["food/enforcement/" + FILE]
+    assert len(json.loads(again["drug/enforcement/" + FILE])) == 31
+
+
+def test_backfill_lands_each_months_records(spark, tables_small, scratch):
+    months = service.backfill_months(spark, tables_small, out=scratch).where("outcome = 'landed'").collect()
+    assert len(months) >= 3
+    for r in months[:5]:
+        assert scan_json_pages(spark, f"{scratch}/months/{r.endpoint}/recalls_{r.month:%Y_%m}.json").count() == r.records
+    some = service.backfill_months(spark, tables_small, ["food/enforcement"], datetime.date(2016, 2, 1), datetime.date(2016, 4, 9))
+    assert {(r.endpoint, r.month) for r in some.collect()} <= {("food/enforcement", datetime.date(2016, m, 1)) for m in (2, 3, 4)}
+
+
+def test_stored_file_has_the_same_bytes(spark, scratch):
+    odd = b"\r\n\xff\x00 no end of line"
+    with open(f"{scratch}/source", "wb") as file:
+        file.write(odd)
+    for _ in range(2):
+        publish.store_file(spark, f"{scratch}/source", f"{scratch}/store/new/target.json")
+    assert stored(f"{scratch}/store") == {"new/target.json": odd}
+    assert publish.stored_length(spark, f"{scratch}/store/new/target.json") == len(odd)
+    assert publish.stored_length(spark, f"{scratch}/store/none") is None
+
+
+def test_parts_are_joined_and_a_failed_copy_changes_nothing(spark, scratch):
+    lines = spark.range(5000, numPartitions=7).select(F.col("id").cast("string").alias("value"))
+    lines.write.text(f"{scratch}/parts")
+    target = f"{scratch}/store/m.json"
+    publish.store_file(spark, f"{scratch}/parts", target)
+    whole = "".join(f"{i}\n" for i in range(5000)).encode()
+    assert stored(f"{scratch}/store") == {"m.json": whole}
+    # Damaged on purpose: the last part no longer fits its checksum, so reading fails half way.
+    last = sorted(n for n in os.listdir(f"{scratch}/parts") if n.startswith("part-"))[-1]
+    with open(f"{scratch}/parts/{last}", "r+b") as file:
+        file.write(b"x")
+    with pytest.raises(Exception, match="[Cc]hecksum"):
+        publish.store_files(spark, [(f"{scratch}/parts", target), (f"{scratch}/store/m.json", f"{scratch}/store/n.json")])
+    assert stored(f"{scratch}/store") == {"m.json": whole, "n.json": whole}
+    assert not [n for n in os.listdir(f"{scratch}/store") if n.endswith(".tmp")]
