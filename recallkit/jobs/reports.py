@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recallkit.jobs import DEFAULT_AS_OF
-from recallkit.operators import quality, reports, versions
-from recallkit.sources.tables import recall_records
+from recallkit.operators import coverage, forecast, history, quality, reports, versions
+from recallkit.sources.tables import recall_records, recall_updates
 
 
 def recalls_by_month_class(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,3 +147,33 @@ def open_recall_backlog_by_month(spark: SparkSession, tables_dir: str) -> DataFr
 def recall_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status changes between consecutive landed versions of recalls."""
     return reports.recall_status_transitions(recall_records(spark, tables_dir))
+
+
+def firm_reason_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each firm's recalls that name a reason term."""
+    return reports.firm_reason_profile(recall_records(spark, tables_dir))
+
+
+def termination_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of recalls still open after any number of days, per classification."""
+    return reports.termination_curve(recall_records(spark, tables_dir))
+
+
+def recall_state_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """States that each current recall reached."""
+    return coverage.state_coverage(recall_records(spark, tables_dir))
+
+
+def recalled_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recalled lot numbers with their recalls, and whether those are open."""
+    return coverage.recalled_lots(recall_records(spark, tables_dir))
+
+
+def recall_reopenings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recalls that went from Terminated back to Ongoing, with the versions involved."""
+    return history.reopenings(recall_updates(spark, tables_dir))
+
+
+def monthly_recall_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recalls expected in the next twelve months, and how the last twelve were forecast."""
+    return forecast.monthly_forecast(recall_records(spark, tables_dir))

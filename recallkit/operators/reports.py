@@ -406,3 +406,62 @@ def recall_status_transitions(records: DataFrame) -> DataFrame:
     changed = steps.where((F.col("_n") > 1) & ~F.col("from_status").eqNullSafe(F.col("to_status")))
     return changed.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"), F.countDistinct("recall_number").alias("recalls"))
+
+
+def firm_reason_profile(records: DataFrame) -> DataFrame:
+    """Per firm and term of its recall reasons: the share of the firm's recalls that name it."""
+    cur = current_view(records, ["recalling_firm", "reason_for_recall"]).where(F.col("recalling_firm").isNotNull())
+    terms = F.array_distinct(F.transform(
+        F.regexp_extract_all("reason_for_recall", F.lit(r"\p{L}+"), 0), lambda t: F.lower(t)))
+    firms = cur.groupBy(firm_key().alias("firm_key")).agg(_count().alias("firm_recalls"))
+    named = cur.select(firm_key().alias("firm_key"), F.explode(terms).alias("term")).groupBy("firm_key", "term").agg(
+        _count().alias("recalls"))
+    return named.join(firms, "firm_key").select(
+        "firm_key", "term", "recalls", "firm_recalls", (F.col("recalls") / F.col("firm_recalls")).alias("share"))
+
+
+def termination_curve(records: DataFrame) -> DataFrame:
+    """Per classification, the share of recalls still open after any number of days (product-limit estimate).
+
+    A recall that has not ended counts as open until its latest version landed
+    and then leaves the estimate, so recent recalls do not bias it.
+    """
+    cur = current_view(records, ["classification", "recall_initiation_date", "termination_date"])
+    seen = F.date_from_unix_date(F.floor(F.unix_seconds("landed_at") / 86400).cast("int"))
+    lasted = cur.select(
+        "classification", F.col("termination_date").isNotNull().alias("ended"),
+        F.datediff(F.coalesce("termination_date", seen), "recall_initiation_date").alias("days")).where("days >= 0")
+    # One row for each day, however many recalls: the calendar bounds the windows.
+    daily = lasted.groupBy("classification", "days").agg(_count().alias("left"), _count_if(F.col("ended")).alias("ended"))
+    on = Window.partitionBy("classification").orderBy("days")
+    at_risk = F.sum("left").over(on.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    return daily.withColumn("at_risk", at_risk).where("ended > 0").select(
+        "classification", "days", "at_risk", "ended",
+        F.product(1 - F.col("ended") / F.col("at_risk")).over(
+            on.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("still_open"))
+
+
+FILTERS = ("report_year", "classification", "product_type", "state")
+
+
+def dashboard_totals(records: DataFrame) -> DataFrame:
+    """Recall totals for every combination of values of every subset of ``FILTERS``.
+
+    ``grouped_by`` names the subset, so that a null value and a filter that is
+    not used stay apart.
+    """
+    cur = current_view(records, ["report_date", "classification", "product_type", "state", "termination_date",
+                                 "recalling_firm"])
+    filters = cur.select(
+        F.year("report_date").alias("report_year"), "classification", "product_type",
+        F.upper(F.trim("state")).alias("state"), firm_key().alias("firm"),
+        F.col("termination_date").isNull().alias("open"))
+    # Summed per firm first, so that the sixteen groupings work on few rows.
+    small = filters.groupBy(*FILTERS, "firm").agg(_count().alias("n"), _count_if(F.col("open")).alias("n_open"))
+    used = [F.when(F.grouping(name) == 0, F.lit(name)) for name in FILTERS]
+    # The risk class is read from a copy: inside the groupings the column itself may be blanked.
+    risk = F.when(F.col("_class") == HIGH_RISK_CLASS, F.col("n")).otherwise(0)
+    return small.withColumn("_class", F.col("classification")).cube(*FILTERS).agg(
+        F.concat_ws(",", *used).alias("grouped_by"), F.sum("n").alias("recalls"), F.sum(risk).alias("high_risk"),
+        F.sum("n_open").alias("open_recalls"), F.countDistinct("firm").alias("firms")).select(
+        "grouped_by", *FILTERS, "recalls", "high_risk", "open_recalls", "firms")

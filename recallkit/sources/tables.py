@@ -25,3 +25,8 @@ def api_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Object listings of the staging and published stores."""
     return read_table(spark, tables_dir, "file_listing")
+
+
+def recall_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record versions from the weekly exports, one row per version."""
+    return read_table(spark, tables_dir, "recall_updates")

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("recall_records", "api_responses", "file_listing")
+TABLES = ("recall_records", "api_responses", "file_listing", "recall_updates")
 
 
 def duckdb_result(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

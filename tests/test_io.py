@@ -299,7 +299,8 @@ def test_listing_decisions_copy_new_and_grown_files(spark, scratch):
     got = {r.path: r.decision for r in publish_staged_files(spark, tables, staged, published).collect()}
     assert got == {"recalls_2024_01.json": "new", "recalls_2024_02.json": "skip",
                    "recalls_2024_03.json": "grown"}
-    assert sorted(os.listdir(os.path.join(published, "f"))) == ["recalls_2024_01.json", "recalls_2024_03.json"]
+    files = {n: open(os.path.join(published, "f", n), "rb").read() for n in os.listdir(os.path.join(published, "f")) if n[0] != "."}
+    assert files == {f"recalls_2024_0{n}.json": b'[{"recall_number": "x"}]\n' for n in (1, 3)}
 
 
 def test_csv_without_schema_infers_types(spark, scratch):
