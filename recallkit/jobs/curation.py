@@ -122,8 +122,8 @@ def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_slice(spark: SparkSession, tables_dir: str, skip: int = 0, limit: int = 100) -> DataFrame:
     """One offset/limit page of the records in a stable order."""
-    page = slice_page(recall_records(spark, tables_dir),
-                      ["recall_number", "landed_at", "product_description"], skip, limit)
+    order = ["recall_number", "landed_at", "product_description"]
+    page = slice_page(recall_records(spark, tables_dir).select(order), order, skip, limit)
     return page.select("position", "recall_number", "landed_at")
 
 

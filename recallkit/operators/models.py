@@ -6,6 +6,8 @@ hashed feature space of fixed size) reach the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
@@ -17,7 +19,7 @@ from pyspark.ml.feature import (
     StringIndexer,
     VectorAssembler,
 )
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import AFTSurvivalRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,7 +96,8 @@ def termination_features(records: DataFrame) -> DataFrame:
     """Current recalls with the inputs of the termination-time model.
 
     ``duration`` is set for closed recalls (both dates valid, not reversed);
-    ``is_open`` marks recalls without a valid termination.
+    ``is_open`` marks recalls without a valid termination, and ``seen`` how many
+    days those were known to be open when their latest version landed.
     """
     cur = current_view(records, ["classification", "reason_for_recall", "recalling_firm",
                                  "distribution_pattern", "recall_initiation_date",
@@ -102,6 +105,9 @@ def termination_features(records: DataFrame) -> DataFrame:
     pieces = F.filter(F.transform(location_pieces("distribution_pattern"), lambda p: F.lower(p)),
                       lambda p: p != "")
     days = F.datediff("termination_date", "recall_initiation_date")
+    is_open = F.col("termination_date").isNull()
+    landed = F.date_from_unix_date(F.floor(F.unix_seconds("landed_at") / 86400).cast("int"))
+    seen = F.greatest(F.datediff(landed, "recall_initiation_date"), F.lit(0))
     return cur.where(F.col("recall_initiation_date").isNotNull()).select(
         "recall_number", "recalling_firm", "recall_initiation_date",
         F.coalesce("classification", F.lit("(none)")).alias("class_label"),
@@ -110,48 +116,51 @@ def termination_features(records: DataFrame) -> DataFrame:
         F.coalesce(F.size(F.array_distinct(pieces)), F.lit(0)).cast("double").alias("breadth"),
         F.coalesce(F.lower("distribution_pattern").contains("nationwide"), F.lit(False))
         .cast("double").alias("nationwide"),
-        F.col("termination_date").isNull().alias("is_open"),
-        F.when(F.col("termination_date").isNotNull() & (days >= 0), days).alias("duration"),
+        is_open.alias("is_open"), F.when(is_open, seen).otherwise(0).alias("seen"),
+        F.when(~is_open & (days >= 0), days).alias("duration"),
     )
 
 
-def termination_pipeline(num_trees: int = 30, max_depth: int = 6, seed: int = 7) -> Pipeline:
-    """Class one-hot, hashed reason words and firm, breadth -> random forest on log days.
-
-    A forest grows all its trees in the same passes over the data (one per
-    tree level), so training cost does not grow with the number of trees the
-    way sequential boosting does.
-    """
+def termination_pipeline(max_iter: int = 40) -> Pipeline:
+    """Class one-hot, hashed reason words and firm, breadth -> Weibull survival regression."""
     stages = [
         StringIndexer(inputCol="class_label", outputCol="class_index", handleInvalid="keep"),
         OneHotEncoder(inputCols=["class_index"], outputCols=["class_vec"], handleInvalid="keep"),
         RegexTokenizer(inputCol="reason", outputCol="reason_tokens", pattern=r"[^\p{L}\p{N}]+"),
-        HashingTF(inputCol="reason_tokens", outputCol="reason_tf", numFeatures=1 << 10),
-        FeatureHasher(inputCols=["firm"], outputCol="firm_vec", numFeatures=1 << 10),
+        HashingTF(inputCol="reason_tokens", outputCol="reason_tf", numFeatures=64, binary=True),
+        FeatureHasher(inputCols=["firm"], outputCol="firm_vec", numFeatures=64),
         VectorAssembler(inputCols=["class_vec", "reason_tf", "firm_vec", "breadth", "nationwide"],
                         outputCol="features"),
-        RandomForestRegressor(featuresCol="features", labelCol="log_days", numTrees=num_trees,
-                              maxDepth=max_depth, seed=seed),
+        AFTSurvivalRegression(featuresCol="features", labelCol="days", censorCol="ended", maxIter=max_iter),
     ]
     return Pipeline(stages=stages)
 
 
 def fit_termination_model(features: DataFrame, model_path: str | None = None) -> PipelineModel:
-    """Fit on closed recalls (log of days to terminate); save when a path is given."""
-    closed = features.where(F.col("duration").isNotNull()).withColumn(
-        "log_days", F.log1p(F.col("duration").cast("double")))
-    model = termination_pipeline().fit(closed)
+    """Fit on closed recalls and on how long open ones have lasted so far; save when a path is given.
+
+    Leaving the open ones out would favour recalls that ended soon.
+    """
+    lasted = features.where(F.col("duration").isNotNull() | F.col("is_open")).withColumns({
+        "days": F.greatest(F.coalesce("duration", "seen").cast("double"), F.lit(0.5)),
+        "ended": F.col("duration").isNotNull().cast("double")})
+    model = termination_pipeline().fit(lasted)
     if model_path is not None:
         model.write().overwrite().save(model_path)
     return model
 
 
 def predict_termination(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Predicted days to terminate and the implied termination date."""
-    scored = model.transform(features)
-    days = F.greatest(F.round(F.expm1("prediction")), F.lit(0.0)).cast("int")
-    return scored.select(
+    """Median days to terminate, given how long a recall has been open, and the implied date.
+
+    The prediction is never earlier than the day a recall was last seen open.
+    """
+    scale = model.stages[-1].scale
+    # A Weibull time T survives t days with chance exp(-(t / prediction) ** (1 / scale)).
+    so_far = F.pow(F.col("seen") / F.col("prediction"), F.lit(1 / scale))
+    median = F.col("prediction") * F.pow(so_far + math.log(2), F.lit(scale))
+    days = F.greatest(F.ceil(median), F.col("seen")).cast("int")
+    return model.transform(features).select(
         "recall_number", "recalling_firm", F.col("class_label").alias("classification"),
         "recall_initiation_date", days.alias("predicted_days"),
         F.date_add("recall_initiation_date", days).alias("predicted_termination_date"))
-

@@ -10,19 +10,49 @@ from pyspark.sql import functions as F
 from recallkit.session import work_dir
 
 
+# Values that cut a column into ranges.
+RANGES = 200
+
+
 def _order_cols(order_by: Sequence) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
 
 
-def page_slice(df: DataFrame, order_by: Sequence, skip: int = 0, limit: int = 100) -> DataFrame:
-    """Rows ``skip+1 .. skip+limit`` of the stable order, with a 1-based ``position``.
+def page_slice(df: DataFrame, order_by: Sequence[str], skip: int = 0, limit: int = 100) -> DataFrame:
+    """Rows ``skip+1 .. skip+limit`` of the order by these columns, with a 1-based ``position``.
 
-    Ranks all rows with :func:`rank_within_groups` and keeps the page's, so no
-    task ever holds ``skip`` rows, however deep the page is.
+    Rows are first counted by ranges of the first column, whose ends are drawn
+    from the data.  Only the ranges that hold the page are read again and
+    sorted, however deep the page is.
     """
-    ranked = rank_within_groups(df, [], order_by, output="_rank")
-    return ranked.where(F.col("_rank").between(skip, skip + limit - 1)).select(
-        *df.columns, (F.col("_rank") + 1).alias("position"))
+    first = F.col(order_by[0])
+    drawn = df.where(first.isNotNull()).select(first.alias("end")).orderBy(F.rand(7)).limit(RANGES)
+    ends = drawn.agg(F.sort_array(F.collect_set("end"))).first()[0]
+    # An end is a range of its own, so a value that very many rows share is one too; null comes first.
+    below = F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end < first)) if ends else F.lit(0)
+    number = F.when(first.isNull(), -1).otherwise(2 * below + first.isin(ends).cast("int"))
+    counts = sorted(df.groupBy(number.alias("range")).count().collect())
+    before, held = 0, []
+    for at, rows in counts:
+        if before + rows > skip and before < skip + limit:
+            held.append((at, before))
+        before += rows
+    if not held:
+        return df.limit(0).withColumn("position", F.lit(0).cast("long"))
+    low, high = held[0][0], held[-1][0]
+    # Comparisons with plain values reach the scan.
+    inside = F.lit(True)
+    if low > 0:
+        inside = (first >= ends[low // 2]) if low % 2 else (first > ends[low // 2 - 1])
+    if 0 <= high < 2 * len(ends):
+        upper = (first <= ends[high // 2]) if high % 2 else (first < ends[high // 2])
+        inside = (inside & upper) if low >= 0 else (upper | first.isNull())
+    elif high < 0:
+        inside = first.isNull()
+    if low == 0:
+        inside = inside & first.isNotNull()
+    page = df.where(inside).orderBy(*_order_cols(order_by)).offset(skip - held[0][1]).limit(limit)
+    return page.withColumn("position", F.row_number().over(Window.orderBy(*_order_cols(order_by))) + F.lit(skip).cast("long"))
 
 
 def page_progress(df: DataFrame, page_size: int = 100, group: str = "batch_name") -> DataFrame:

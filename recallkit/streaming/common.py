@@ -27,9 +27,22 @@ def responses_stream(spark: SparkSession, source: str, **kwargs) -> DataFrame:
     return file_stream(spark, source, RESPONSES_SCHEMA, **kwargs)
 
 
+# Keeps state on the executors' disks, so that it may outgrow their memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_available(writer) -> None:
-    """Start a configured stream writer, process all available input, and stop."""
-    query = writer.trigger(availableNow=True).start()
+    """Start a configured stream writer, process all available input, and stop.
+
+    A checkpoint keeps the state store that it was started with.
+    """
+    conf, name = SparkSession.active().conf, "spark.sql.streaming.stateStore.providerClass"
+    previous = conf.get(name, None)
+    conf.set(name, STATE_STORE)
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        conf.unset(name) if previous is None else conf.set(name, previous)
     query.awaitTermination()
     error = query.exception()
     if error is not None:

@@ -311,3 +311,16 @@ def test_csv_without_schema_infers_types(spark, scratch):
     types = dict(back.dtypes)
     assert types["i"] == "int" and types["d"] == "date"
     assert back.count() == 2
+
+
+def test_pages_equal_those_of_a_full_sort(spark):
+    """Also with null keys and a value that a third of the rows share."""
+    from recallkit.operators.paging import page_slice
+
+    rows = [(None if i % 17 == 0 else "hot" if i % 3 == 0 else f"k{i * 7919 % 900:03d}", i * 31 % 1500, "x") for i in range(1500)]
+    df = spark.createDataFrame(rows, "k string, v int, extra string").repartition(6)
+    order = sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1]))
+    for skip, limit in ((0, 10), (60, 50), (85, 10), (88, 1), (300, 700), (1495, 100), (0, 2000), (1500, 5)):
+        got = sorted((r.position, r.k, r.v) for r in page_slice(df, ["k", "v"], skip, limit).collect())
+        assert got == [(skip + 1 + n, k, v) for n, (k, v, _) in enumerate(order[skip:skip + limit])], skip
+    assert page_slice(df.limit(0), ["k"], 0, 5).count() == 0

@@ -45,9 +45,12 @@ def test_termination_model_close_to_median_on_held_out(spark, tables_small):
 
 
 def test_termination_predictions_cover_open_recalls(spark, tables_small, scratch):
-    rows = learning.termination_time_model(spark, tables_small, model_dir=f"{scratch}/t").collect()
-    assert rows
-    assert all(r["predicted_days"] >= 0 for r in rows)
+    rows = {r["recall_number"]: r for r in learning.termination_time_model(
+        spark, tables_small, model_dir=f"{scratch}/t").collect()}
+    records = spark.read.parquet(f"{tables_small}/recall_records.parquet")
+    latest = {r[0]: r[1] for r in records.groupBy("recall_number").agg(F.to_date(F.max("landed_at"))).collect()}
+    assert rows and all(r["predicted_days"] >= 0 for r in rows.values())
+    assert all(r["predicted_termination_date"] >= latest[number] for number, r in rows.items())
 
 
 def test_topics_assign_each_recall_once(spark, tables_small):
@@ -109,3 +112,14 @@ def test_near_copies_match_brute_force(spark, tables_small):
     for group in got.values():
         assert len({find(i) for i in group}) == 1
     assert len(pairs) >= 0.95 * expected_pairs
+
+
+def test_all_members_of_crowded_buckets_are_compared(spark):
+    """Made-up descriptions: a chain of 300 sets, each near only its neighbours, that all share most words."""
+    common = [f"w{i}" for i in range(60)]
+    texts = [(f"t{i:03d}", sorted(common + [f"x{n}" for n in range(i, i + 12)])) for i in range(300)]
+    texts += [("far", [f"y{i}" for i in range(70)])]
+    df = spark.createDataFrame(texts, "text_id string, words array<string>")
+    got = {tuple(r) for r in textmining.near_pairs(df, 0.8).collect()}
+    want = {(a, b) for i, (a, x) in enumerate(texts) for b, y in texts[i + 1:] if _jaccard(set(x), set(y)) >= 0.8}
+    assert got <= want and len(got) >= 0.97 * len(want)
