@@ -11,7 +11,7 @@ from recallkit.session import work_dir
 
 
 # Values that cut a column into ranges.
-RANGES = 200
+RANGES = 32
 
 
 def _order_cols(order_by: Sequence) -> list[Column]:

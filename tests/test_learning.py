@@ -114,7 +114,7 @@ def test_near_copies_match_brute_force(spark, tables_small):
     assert len(pairs) >= 0.95 * expected_pairs
 
 
-def test_all_members_of_crowded_buckets_are_compared(spark):
+def test_no_near_pair_is_missed_where_most_words_are_common(spark):
     """Made-up descriptions: a chain of 300 sets, each near only its neighbours, that all share most words."""
     common = [f"w{i}" for i in range(60)]
     texts = [(f"t{i:03d}", sorted(common + [f"x{n}" for n in range(i, i + 12)])) for i in range(300)]
@@ -122,4 +122,4 @@ def test_all_members_of_crowded_buckets_are_compared(spark):
     df = spark.createDataFrame(texts, "text_id string, words array<string>")
     got = {tuple(r) for r in textmining.near_pairs(df, 0.8).collect()}
     want = {(a, b) for i, (a, x) in enumerate(texts) for b, y in texts[i + 1:] if _jaccard(set(x), set(y)) >= 0.8}
-    assert got <= want and len(got) >= 0.97 * len(want)
+    assert got == want
