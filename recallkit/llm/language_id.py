@@ -14,18 +14,16 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
-from recallkit.llm.words import BoundedMemo
+from recallkit.llm.words import Memo
+from recallkit.session import checkpointed
 
 UNKNOWN = "und"
 LONGEST_GRAM = 4
 # Most texts of one language that the model learns from.
 TEXTS_PER_LANGUAGE = 2_000
-# Most words, and most n-grams of each length, that the model keeps.
-MAX_ENTRIES = 50_000
-# Languages of a model, at most; the most frequent ones.
-MAX_LANGUAGES = 200
+# Most words, and most n-grams of each length, that the model keeps for each language.
+ENTRIES_PER_LANGUAGE = 12_500
 
 
 def plain_word(token: str) -> str:
@@ -57,10 +55,11 @@ class LanguageModel:
             for i, e in enumerate(entries):
                 for lang, count in counts[n, e].items():
                     table[i, column[lang]] += count
-            logs = np.log(table / table.sum(axis=0)) if len(entries) else table
-            # Only differences between languages matter; a mean of zero keeps lengths comparable.
-            logs = logs - logs.mean(axis=1, keepdims=True)
-            self.tables[n] = dict(zip(entries, logs.astype(np.float32)))
+            if len(entries):
+                logs = np.log(table / table.sum(axis=0))
+                # Only differences between languages matter; a mean of zero keeps lengths comparable.
+                table = logs - logs.mean(axis=1, keepdims=True)
+            self.tables[n] = dict(zip(entries, table.astype(np.float32)))
         self._none = np.zeros(len(languages), np.float32)
 
     def word_scores(self, word: str) -> np.ndarray:
@@ -77,15 +76,15 @@ class LanguageModel:
     def predictor(self):
         """Function from a text to (language, score between 0 and 1)."""
         # Row numbers of token scores; rows are reused once the memo starts afresh.
-        limit = 200_000
+        limit = min(600_000, 100_000 + 8_000_000 // max(1, len(self.languages)))
         rows = np.zeros((limit + 1, len(self.languages)), np.float32)
 
         def remember(token: str) -> int:
-            at = len(memo) if len(memo) < limit else 0
+            at = len(memo)
             rows[at] = self.word_scores(plain_word(token))
             return at
 
-        memo = BoundedMemo(remember, limit)
+        memo = Memo(remember)
 
         def predict(text: str | None) -> tuple[str, float]:
             if not text or not self.languages or not any(map(str.isalpha, text)):
@@ -127,25 +126,24 @@ def learned_counts(rated: DataFrame) -> DataFrame:
 def train(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Learn from the non-null texts and languages of ``docs`` (doc_id, text, lang).
 
-    Takes at most ``per_language`` texts of each language, chosen by a hash of
-    the id, and keeps the ``MAX_ENTRIES`` most frequent entries of each kind,
-    so the model's size does not depend on the corpus.
+    Takes about ``per_language`` texts of each language, chosen by a hash of the
+    id, and keeps the most frequent entries of each kind, ``ENTRIES_PER_LANGUAGE``
+    for each language, so the model's size follows the number of languages and
+    not that of texts.
     """
     usable = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    languages = [r["lang"] for r in usable.groupBy("lang").count().orderBy(
-        F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()]
-    # The draw reads ids only; the few drawn ids then select the texts.
-    draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = usable.where(F.col("lang").isin(languages)).select("doc_id", "lang").withColumn(
-        "_draw", F.row_number().over(draw)).where(F.col("_draw") <= per_language).select("doc_id").distinct()
-    sample = usable.where(F.col("lang").isin(languages)).join(F.broadcast(ids), "doc_id", "left_semi")
+    # A language with more texts than wanted is thinned by its own share, without ranking its texts.
+    share = usable.groupBy("lang").agg((per_language / F.count(F.lit(1))).alias("_share"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
+    languages = sorted(r["lang"] for r in share.collect())
+    sample = usable.select("doc_id", "text", "lang").join(F.broadcast(share), "lang").where(place < F.col("_share"))
     counts = learned_counts(sample)
-    entries = counts.groupBy("n", "entry").agg(
-        F.sum("count").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("by_lang"))
-    by_use = Window.partitionBy("n").orderBy(F.desc("total"), "entry")
-    kept = entries.withColumn("_rank", F.row_number().over(by_use)).where(F.col("_rank") <= MAX_ENTRIES)
-    table = {(r["n"], r["entry"]): r["by_lang"] for r in kept.select("n", "entry", "by_lang").toLocalIterator()}
-    return LanguageModel(table, sorted(languages))
+    entries = checkpointed(counts.groupBy("n", "entry").agg(
+        F.sum("count").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("by_lang")))
+    most = ENTRIES_PER_LANGUAGE * max(1, len(languages))
+    kept = [entries.where(F.col("n") == n).orderBy(F.desc("total"), "entry").limit(most) for n in range(LONGEST_GRAM + 1)]
+    table = {(r["n"], r["entry"]): r["by_lang"] for part in kept for r in part.select("n", "entry", "by_lang").toLocalIterator()}
+    return LanguageModel(table, languages)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -157,7 +155,10 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        predict = shared.value.predictor()
+        model = shared.value
+        # Kept with the model, and with its memory of words, for the later tasks of a process.
+        predict = model.__dict__.setdefault("_predict", None) or model.predictor()
+        model._predict = predict
         for batch in batches:
             found = [predict(t.as_py()) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([

@@ -19,6 +19,7 @@ a repeat, and each word it covers goes.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -67,7 +68,7 @@ def phrase_anchors(hashes: np.ndarray, phrase: int, anchor: int) -> tuple[np.nda
 def recurring_anchor_bits(docs: DataFrame, phrase: int, anchor: int) -> np.ndarray:
     """Bit set (as bytes) of the anchors that stand in at least two places."""
     def run(batches):
-        hashes = WordHashes()
+        hashes = word_hashes()
         for batch in batches:
             found = [phrase_anchors(hashes(split_words(t.as_py())), phrase, anchor)[1] for t in batch.column(0)]
             values = np.concatenate(found) if found else np.empty(0, np.uint64)
@@ -100,7 +101,7 @@ def repeated_phrases(docs: DataFrame, phrase: int = PHRASE, anchor: int = ANCHOR
     shared = docs.sparkSession.sparkContext.broadcast(recurring_anchor_bits(docs, phrase, anchor))
 
     def run(batches):
-        hashes, bits = WordHashes(), shared.value
+        hashes, bits = word_hashes(), shared.value
         for batch in batches:
             out = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -128,27 +129,37 @@ def repeated_phrases(docs: DataFrame, phrase: int = PHRASE, anchor: int = ANCHOR
         "doc_id", "start", "first_doc")
 
 
+@lru_cache(maxsize=1)
+def word_hashes() -> WordHashes:
+    """Word hashes of a process, kept for its later tasks."""
+    return WordHashes()
+
+
 class BlockWords(dict):
-    """Codes of ``CODE`` letters for the words of a block, equal exactly for equal words.
+    """Codes of ``size`` letters for the words of a block, equal exactly for equal words.
 
     The automaton looks through a node's branches one by one.  With a code of
     several letters, each place with ``BASE`` letters of its own, no node has
     more than ``BASE`` branches however many words there are.
     """
 
-    BASE, CODE = 128, 3
+    BASE = 128
 
-    def __init__(self):
+    def __init__(self, texts: list[str | None]):
         super().__init__()
         self._hashes: list[int] = []
+        # A word and the space behind it take two characters at least.
+        most, self.size = sum(len(t) // 2 + 1 for t in texts if t), 3
+        if most > self.BASE ** self.size:
+            most = len({word for t in texts for word in split_words(t)})
+        while most > self.BASE ** self.size:
+            self.size += 1
 
     def __missing__(self, word: bytes) -> str:
         number, code = len(self._hashes), ""
-        for place in range(self.CODE):
+        for place in range(self.size):
             code += chr(place * self.BASE + number % self.BASE)
             number //= self.BASE
-        if number:
-            raise ValueError("too many different words in one block of documents")
         self[word] = code
         self._hashes.append(xxhash.xxh3_64_intdigest(word))
         return code
@@ -158,8 +169,8 @@ class BlockWords(dict):
 
     def hashes(self, codes: str) -> np.ndarray:
         """64-bit hash of each word of an encoded text."""
-        letters = np.frombuffer(codes.encode("utf-32-le"), np.uint32).reshape(-1, self.CODE).astype(np.int64)
-        places = np.arange(self.CODE)
+        letters = np.frombuffer(codes.encode("utf-32-le"), np.uint32).reshape(-1, self.size).astype(np.int64)
+        places = np.arange(self.size)
         if len(self._table) < len(self._hashes):
             self._table = np.array(self._hashes, np.uint64)
         return self._table[(letters - places * self.BASE) @ self.BASE ** places]
@@ -181,7 +192,7 @@ class PhraseAutomaton:
         runs = run_hashes(hashes, self._anchor)
         around = starts[:, None] + np.arange(self._phrase - self._anchor + 1)
         for at in np.unique(starts + runs[around].argmin(axis=1)).tolist():
-            self._machine.add_word(codes[at * self._words.CODE:(at + self._anchor) * self._words.CODE])
+            self._machine.add_word(codes[at * self._words.size:(at + self._anchor) * self._words.size])
         self._known.append((run_hashes(hashes, self._phrase)[starts], first_docs))
 
     def compile(self) -> None:
@@ -192,9 +203,9 @@ class PhraseAutomaton:
 
     def repeats(self, doc_id: int, codes: str) -> np.ndarray:
         """Which words of a document stand in a phrase that starts earlier."""
-        size = len(codes) // self._words.CODE
+        size = len(codes) // self._words.size
         covered = np.zeros(size + 1, np.int64)
-        found = np.array([end for end, _ in self._machine.iter(codes)], np.int64) // self._words.CODE - self._anchor + 1
+        found = np.array([end for end, _ in self._machine.iter(codes)], np.int64) // self._words.size - self._anchor + 1
         if len(found):
             starts = np.unique(found[:, None] - np.arange(self._phrase - self._anchor + 1))
             starts = starts[(starts >= 0) & (starts <= size - self._phrase)]
@@ -244,10 +255,10 @@ def without_repeated_passages(docs: DataFrame, phrase: int = PHRASE, anchor: int
     names = docs.columns
 
     def locate(texts: pa.Table, wanted: pa.Table) -> pa.Table:
-        block_words = BlockWords()
         ids, column = texts["_row"].to_pylist(), texts["text"].to_pylist()
+        block_words = BlockWords(column)
         words = [block_words.encode(split_words(t)) for t in column]
-        sizes = [len(w) // BlockWords.CODE for w in words]
+        sizes = [len(w) // block_words.size for w in words]
         removed = [0] * len(ids)
         if wanted.num_rows:
             machine, place = PhraseAutomaton(phrase, anchor, block_words), dict(zip(ids, words))

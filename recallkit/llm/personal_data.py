@@ -91,8 +91,9 @@ def identifiers(text: str, known: list[tuple[str, int, int]]) -> Iterator[tuple[
     taken = sorted((s, e) for _, s, e in known)
     i, free = 0, 0
     for m in DIGIT_TOKEN.finditer(text):
-        head = text[max(free, m.start() - CONTEXT):m.start()]
-        start = m.start() - len(re.search(r"[^\s=:\"'(]*$", head).group())
+        head = text[free:m.start()]
+        head = head.rsplit(None, 1)[-1] if head[-1:].strip() else ""
+        start = m.start() - len(head) + 1 + max(map(head.rfind, "=:\"'("))
         end = start + len(text[start:m.end()].rstrip(".,;:!?)\"'"))
         free = m.end()
         while i < len(taken) and taken[i][1] <= start:
@@ -142,9 +143,26 @@ def reliable_patterns(mentions: DataFrame) -> DataFrame:
 
     ``mentions`` has kind (null if unknown), identifier and patterns.  Scores
     count distinct identifiers, so one that is repeated very often weighs once.
+    Identifiers that reliable patterns introduce become seeds themselves and
+    may lead to further patterns, until there is no new one.
     """
     edges = checkpointed(mentions.select(F.explode("patterns").alias("pattern"), "identifier", "kind").groupBy(
         "pattern", "identifier").agg(F.max("kind").alias("kind")))
+    known = 0
+    while True:
+        found = checkpointed(scored_patterns(edges))
+        size = found.count()
+        if size <= known:
+            return found
+        known = size
+        learned = edges.where("kind is null").drop("kind").join(found, "pattern").groupBy("identifier").agg(
+            F.min("kind").alias("learned"))
+        edges = checkpointed(edges.join(learned, "identifier", "left").select(
+            "pattern", "identifier", F.coalesce("kind", "learned").alias("kind")))
+
+
+def scored_patterns(edges: DataFrame) -> DataFrame:
+    """(pattern, kind) with a high score in the graph of ``edges`` (pattern, identifier, kind or null)."""
     seeds = edges.where("kind is not null").groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("seeds")).where(
         F.col("seeds") >= MIN_SEEDS)
     size = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("size"))

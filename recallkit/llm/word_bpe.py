@@ -14,8 +14,10 @@ import codecs
 import json
 import unicodedata
 from functools import lru_cache, partial
-from itertools import islice
+from itertools import chain, islice
+from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -51,7 +53,10 @@ class WordTokenizer:
         self.names = {i: t for t, i in [*self.vocabulary.items(), *self.special.items()]}
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self._pieces = regex.compile(split["pattern"]["Regex"])
-        self._special = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
+        special = sorted(self.special, key=len, reverse=True)
+        # What all special tokens begin with is searched for first.
+        self._special_start = commonprefix(special)
+        self._special = regex.compile("|".join(map(regex.escape, special)) or "(?!)")
         self._letters = dict(enumerate(byte_letters()))
         #: Symbols of the longest token: no later symbol can change tokens further back.
         self.lookahead = max(len(t.removesuffix(self.end)) for t in self.vocabulary)
@@ -173,7 +178,7 @@ class WordTokenizer:
         if not text:
             return
         at = 0
-        for special in [*self._special.finditer(text), None] if "<|" in text else [None]:
+        for special in [*self._special.finditer(text), None] if self._special_start in text else [None]:
             yield (self._pieces.findall(self._normal(text[at:special.start() if special else len(text)])),
                    special and special.group())
             at = special and special.end()
@@ -285,13 +290,14 @@ def encoded(docs: DataFrame, definition: str) -> DataFrame:
             # Small portions: ids take several times the room of their text.
             for at in range(0, batch.num_rows, 500):
                 some = batch.slice(at, 500)
-                ids = [pa.array(tokenizer.encode(t.as_py()), pa.int32()) for t in some.column(1)]
+                ids = [tokenizer.encode(t.as_py()) for t in some.column(1)]
                 offsets = [0]
                 for i in ids:
                     offsets.append(offsets[-1] + len(i))
                 yield pa.RecordBatch.from_arrays([
-                    some.column(0), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.concat_arrays(ids)),
-                    pa.array([decoder.decode(i.to_pylist()) for i in ids], pa.string())],
+                    some.column(0), pa.ListArray.from_arrays(
+                        pa.array(offsets, pa.int32()), pa.array(np.fromiter(chain.from_iterable(ids), np.int32, offsets[-1]))),
+                    pa.array(map(decoder.decode, ids), pa.string())],
                     names=["doc_id", "ids", "decoded"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(

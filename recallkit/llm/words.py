@@ -34,19 +34,34 @@ def bind(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-class BoundedMemo(dict):
-    """Dictionary that computes missing values and starts afresh when it is full.
+class Memo(dict):
+    """Dictionary that computes missing values."""
 
-    Keeps the memory of a long-running task constant whatever the vocabulary.
+    def __init__(self, compute):
+        super().__init__()
+        self._compute = compute
+
+    def __missing__(self, key):
+        value = self[key] = self._compute(key)
+        return value
+
+
+class BoundedMemo(Memo):
+    """Memo of at most ``limit`` values, whatever the vocabulary of a long-running task.
+
+    When half of them are new, the older half goes, except what was used since.
     """
 
-    def __init__(self, compute, limit: int = 400_000):
-        super().__init__()
-        self._compute, self._limit = compute, limit
+    def __init__(self, compute, limit: int = 600_000):
+        super().__init__(compute)
+        self._half, self._older = limit // 2, {}
 
     def __missing__(self, key):
-        value = self._compute(key)
-        if len(self) >= self._limit:
+        value = self._older.get(key)
+        if value is None:
+            value = self._compute(key)
+        if len(self) >= self._half:
+            self._older = dict(self)
             self.clear()
         self[key] = value
         return value

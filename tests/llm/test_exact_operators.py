@@ -16,6 +16,7 @@ import corpus_pipeline
 from recallkit.llm import (
     chat_format, length_buckets, ngram_quality, passage_dedup, personal_data, simhash_groups, vector_search, word_bpe,
 )
+from recallkit.llm import words as words_module
 from recallkit.llm.queries import packed
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -251,3 +252,31 @@ def test_batches_hold_every_token_once(docs, no_docs, monkeypatch):
     for rows in batches.values():
         assert sorted(s for s, _ in rows) == list(range(len(rows))) and sum(b for _, b in rows) <= 2_000
     assert length_buckets.pack(length_buckets.sequences(no_docs, size)).count() == 0
+
+
+def test_block_of_very_many_different_words(monkeypatch):
+    monkeypatch.setattr(passage_dedup.BlockWords, "BASE", 8)
+    texts = [" ".join(f"w{i}" for i in range(3000)), None, "w1 w2"]
+    words = passage_dedup.BlockWords(texts)
+    codes = words.encode(texts[0].encode().split())
+    assert words.size == 4 and len({codes[i:i + 4] for i in range(0, len(codes), 4)}) == 3000
+    assert words.hashes(codes).tolist() == [xxhash.xxh3_64_intdigest(f"w{i}") for i in range(3000)]
+
+
+def test_found_identifiers_lead_to_new_patterns(spark):
+    """Made-up contacts: phone numbers never follow "account no", but identifiers found after "contact:" do."""
+    texts = [f"please contact: +49 30 {1000000 + i} today" for i in range(60)]
+    texts += [f"please contact: X99-{10000 + i} today" for i in range(12)]
+    texts += [f"see account no X99-{10000 + i} there" for i in range(12)] + ["see account no Y77-55555 there"]
+    texts += ["please contact: " + "k" * 80 + "-123456 today"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    done = {r.doc_id: r.text for r in personal_data.without_personal_data(df).collect()}
+    assert done[84] == "see account no [PHONE] there" and done[85] == "please contact: [PHONE] today"
+
+
+def test_memory_of_words_keeps_what_is_used():
+    asked = []
+    memo = words_module.BoundedMemo(lambda key: asked.append(key) or key * 2, limit=20)
+    for i in range(500):
+        assert memo[i] == 2 * i and memo[-1] == -2
+    assert asked.count(-1) == 1 and len(asked) == 501
