@@ -26,6 +26,18 @@ def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
     return changed.select(docs.columns)
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, _rest) of ``docs``, so that no other column can clash with what a stage computes."""
+    rest = [F.col(name) for name in docs.columns if name not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_none"), *rest).alias("_rest"))
+
+
+def _together(docs: DataFrame, like: DataFrame) -> DataFrame:
+    """The columns of ``like`` from what :func:`_apart` made of them."""
+    return docs.select(*(F.col(name) if name in ("doc_id", "text") else F.col("_rest")[name].alias(name)
+                         for name in like.columns))
+
+
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents whose shape and wording pass the quality rules.
 
@@ -34,7 +46,7 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     """
     trusted = ngram_quality.trusted_ids(read_table(spark, tables_dir, "labels"))
     weights = ngram_quality.ngram_weights(docs, trusted)
-    return ngram_quality.quality_verdicts(docs, weights).where("kept").select(docs.columns)
+    return _together(ngram_quality.quality_verdicts(_apart(docs), weights).where("kept"), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -51,7 +63,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that stand earlier in the corpus; all documents stay."""
-    return _like(docs, passage_dedup.without_repeated_passages(docs))
+    return _like(docs, _together(passage_dedup.without_repeated_passages(_apart(docs)), docs))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
