@@ -68,6 +68,20 @@ RESPONSES_SCHEMA = T.StructType([
     T.StructField("body", T.StringType(), True),
 ])
 
+UPDATES_SCHEMA = T.StructType([
+    T.StructField("version_id", T.LongType(), True),
+    T.StructField("recall_number", T.StringType(), True),
+    T.StructField("export_name", T.StringType(), True),
+    T.StructField("landed_at", T.TimestampType(), True),
+    T.StructField("classification", T.StringType(), True),
+    T.StructField("status", T.StringType(), True),
+    T.StructField("recalling_firm", T.StringType(), True),
+    T.StructField("reason_for_recall", T.StringType(), True),
+    T.StructField("recall_initiation_date", T.StringType(), True),
+    T.StructField("termination_date", T.StringType(), True),
+    T.StructField("report_date", T.StringType(), True),
+])
+
 # Parser options under which only text that follows the JSON standard is JSON.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 

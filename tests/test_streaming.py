@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from recallkit.operators.versions import merge_versions
-from recallkit.schema import LANDED_SCHEMA
-from recallkit.streaming import alerts, counts, incremental
+from recallkit.schema import LANDED_SCHEMA, UPDATES_SCHEMA
+from recallkit.sinks.keyed_table import KeyedTable
+from recallkit.streaming import alerts, changes, counts, incremental
 
 T = datetime.datetime
 
@@ -100,3 +102,39 @@ def test_weeks_start_on_monday_in_any_time_zone(spark, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == [(datetime.date(2024, 1, 1), 1)]
+
+
+def test_change_feed_survives_restarts_and_a_repeated_batch(spark, scratch, monkeypatch):
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+
+    def land(*rows):
+        full = [{"version_id": v, "recall_number": r, "landed_at": T(2024, 1, day), "status": status, "recalling_firm": firm}
+                for v, r, day, status, firm in rows]
+        spark.createDataFrame([tuple(row.get(n) for n in UPDATES_SCHEMA.names) for row in full], UPDATES_SCHEMA).write.parquet(
+            landing, mode="append")
+
+    def feed():
+        return sorted((r.version_id, r.recall_number, tuple(r.changed), r.status) for r in changes.read_changes(spark, out).collect())
+
+    land((1, "a", 1, "Ongoing", "x"), (2, "a", 2, "Ongoing", "x"), (3, "a", 3, "ongoing", None), (3, "a", 3, "ongoing", None),
+         (4, "b", 1, "Ongoing", "y"), (5, "b", 1, None, "y"))
+    first = [(1, "a", (), "Ongoing"), (3, "a", ("status", "recalling_firm"), "ongoing"), (5, "b", (), None)]
+    for _ in range(2):  # the second run finds nothing new
+        changes.stream_recall_changes(spark, landing, out, ckpt)
+        assert feed() == first
+    land((6, "a", 4, "ongoing", None), (7, "b", 4, "Ongoing", "y"), (8, "b", 5, "Ongoing", "y"), (9, "c", 5, "Ongoing", "z"))
+    update = KeyedTable.update
+
+    def fail_after(table, *args):
+        update(table, *args)
+        raise OSError("lost after the state was stored")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(KeyedTable, "update", fail_after)
+        with pytest.raises(Exception):
+            changes.stream_recall_changes(spark, landing, out, ckpt)
+    changes.stream_recall_changes(spark, landing, out, ckpt)
+    assert feed() == first + [(7, "b", ("status",), "Ongoing"), (9, "c", (), "Ongoing")]
+    land((10, "b", 6, "Terminated", "y"))
+    changes.stream_recall_changes(spark, landing, out, ckpt)
+    assert feed()[-1] == (10, "b", ("status",), "Terminated") and len(feed()) == 6
