@@ -123,3 +123,11 @@ def test_no_near_pair_is_missed_where_most_words_are_common(spark):
     got = {tuple(r) for r in textmining.near_pairs(df, 0.8).collect()}
     want = {(a, b) for i, (a, x) in enumerate(texts) for b, y in texts[i + 1:] if _jaccard(set(x), set(y)) >= 0.8}
     assert got == want
+
+
+def test_word_sets_are_never_broadcast(spark):
+    """Made-up descriptions: few enough that Spark would broadcast every one of them."""
+    texts = [(f"t{i}", [f"w{n}" for n in range(i, i + 12)]) for i in range(20)]
+    pairs = textmining.near_pairs(spark.createDataFrame(texts, "text_id string, words array<string>"), 0.8)
+    assert len(pairs.collect()) == 19
+    assert "BroadcastHashJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
