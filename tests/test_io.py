@@ -324,3 +324,18 @@ def test_pages_equal_those_of_a_full_sort(spark):
         got = sorted((r.position, r.k, r.v) for r in page_slice(df, ["k", "v"], skip, limit).collect())
         assert got == [(skip + 1 + n, k, v) for n, (k, v, _) in enumerate(order[skip:skip + limit])], skip
     assert page_slice(df.limit(0), ["k"], 0, 5).count() == 0
+
+
+def test_pages_of_later_tasks_follow_those_of_earlier_ones(spark):
+    from recallkit.sinks.json_pages import assign_pages, page_lines
+
+    df = spark.range(4000).select(F.concat(F.lit("m"), F.col("id") % 3).alias("batch_name"), F.lpad("id", 6, "0").alias("recall_number"),
+                                  F.lit("2020").alias("landed_at"))
+    lines = page_lines(assign_pages(df, page_size=10), ["recall_number"])
+    rows = lines.select(F.spark_partition_id().alias("task"), "batch_name", "page", "value").collect()
+    in_order = sorted(rows, key=lambda r: (r["batch_name"], r["page"]))
+    tasks = [r["task"] for r in in_order]
+    assert tasks == sorted(tasks) and len(set(tasks)) > 1
+    for month in range(3):
+        numbers = [x["recall_number"] for r in in_order if r["batch_name"] == f"m{month}" for x in json.loads(r["value"])]
+        assert numbers == [f"{i:06d}" for i in range(month, 4000, 3)]
