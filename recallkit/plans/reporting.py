@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,10 @@ SUITE: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+# Reports written at the same time.
+REPORTS_AT_ONCE = 6
+
+
 def store_current(records: DataFrame, path: str, buckets: int | None = None) -> DataFrame:
     """Write each recall's latest landed row as a table bucketed by recall number."""
     spark = records.sparkSession
@@ -58,15 +63,20 @@ def store_current(records: DataFrame, path: str, buckets: int | None = None) ->
 
 def run_reports(records: DataFrame, out: str, names: list[str] | None = None,
                 buckets: int | None = None) -> dict[str, DataFrame]:
-    """Write the chosen reports (default: all of :data:`SUITE`) under ``out``; return them as stored."""
+    """Write the chosen reports (default: all of :data:`SUITE`) under ``out``; return them as stored.
+
+    The reports are independent, so several run at once and the last tasks of
+    one leave no cores idle.
+    """
     spark = records.sparkSession
     current = store_current(records, os.path.join(out, "current"), buckets)
-    stored = {}
-    for name in names or list(SUITE):
-        path = os.path.join(out, name)
-        SUITE[name](current).write.mode("overwrite").parquet(path)
-        stored[name] = spark.read.parquet(path)
-    return stored
+    paths = {name: os.path.join(out, name) for name in names or list(SUITE)}
+    with ThreadPoolExecutor(max_workers=REPORTS_AT_ONCE) as pool:
+        pending = [pool.submit(lambda n, p: SUITE[n](current).write.mode("overwrite").parquet(p), name, path)
+                   for name, path in paths.items()]
+        for done in pending:
+            done.result()
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
 def report_counts(stored: dict[str, DataFrame]) -> DataFrame:
