@@ -70,3 +70,12 @@ def test_date_range_prunes_monthly_partitions(spark, scratch):
     pruned = plan[plan.index("PartitionFilters:"):].split("]")[0]
     assert "report_year" in pruned and "report_month" in pruned
     assert sorted(r.n for r in picked.collect()) == [2, 3]
+
+
+def test_topics_are_assigned_from_stored_word_counts(spark, tables_tiny):
+    from recallkit.operators.textmining import reason_topics
+
+    raw = spark.read.parquet(os.path.join(tables_tiny, "recall_records.parquet"))
+    plan = plan_text(reason_topics(raw, k=3, max_iter=2))
+    for repeated in ("Exchange", "Join", "Filter", "recall_records"):
+        assert repeated not in plan
