@@ -77,6 +77,20 @@ def test_json_pages_append_adds_lines(spark, scratch):
     assert scan_json_pages(spark, path).count() == 3
 
 
+def test_compressed_parts_are_stored_as_what_they_hold(spark, scratch):
+    from recallkit.sinks.publish import store_file
+
+    source, target = os.path.join(scratch, "parts"), os.path.join(scratch, "lines.txt")
+    lines = spark.range(0, 300, 1, 3).select(F.col("id").cast("string"))
+    lines.write.text(source, compression="gzip")
+    store_file(spark, source, target, unpack=True)
+    with open(target, encoding="utf-8") as f:
+        assert f.read().split("\n") == [*map(str, range(300)), ""]
+    store_file(spark, source, target)
+    with open(target, "rb") as f:
+        assert f.read(2) == b"\x1f\x8b"
+
+
 def test_malformed_landing_line_fails(spark, scratch):
     # The broken lines below are made up for the test.
     path = os.path.join(scratch, "bad")
