@@ -77,6 +77,16 @@ def test_json_pages_append_adds_lines(spark, scratch):
     assert scan_json_pages(spark, path).count() == 3
 
 
+def test_compressed_json_pages_read_back(spark, scratch):
+    path = os.path.join(scratch, "pages")
+    df = _records(spark, 250)
+    write_json_pages(df, path, fields=["recall_number"], compression="gzip")
+    names = [n for _, _, files in os.walk(path) for n in files if n.startswith("part-")]
+    assert names and all(n.endswith(".gz") for n in names)
+    back = scan_json_pages(spark, path).select("recall_number")
+    assert sorted(back.collect()) == sorted(df.select("recall_number").collect())
+
+
 def test_compressed_parts_are_stored_as_what_they_hold(spark, scratch):
     from recallkit.sinks.publish import store_file
 
