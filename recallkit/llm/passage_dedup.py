@@ -19,7 +19,6 @@ a repeat, and each word it covers goes.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -31,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from recallkit.llm.row_keys import with_row_keys
-from recallkit.llm.words import WordHashes, run_hashes, split_words
+from recallkit.llm.words import run_hashes, split_words, word_hashes
 
 PHRASE = 20
 ANCHOR = 10
@@ -68,9 +67,8 @@ def phrase_anchors(hashes: np.ndarray, phrase: int, anchor: int) -> tuple[np.nda
 def recurring_anchor_bits(docs: DataFrame, phrase: int, anchor: int) -> np.ndarray:
     """Bit set (as bytes) of the anchors that stand in at least two places."""
     def run(batches):
-        hashes = word_hashes()
         for batch in batches:
-            found = [phrase_anchors(hashes(split_words(t.as_py())), phrase, anchor)[1] for t in batch.column(0)]
+            found = [phrase_anchors(word_hashes(t.as_py()), phrase, anchor)[1] for t in batch.column(0)]
             values = np.concatenate(found) if found else np.empty(0, np.uint64)
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64))], names=["anchor"])
 
@@ -101,11 +99,11 @@ def repeated_phrases(docs: DataFrame, phrase: int = PHRASE, anchor: int = ANCHOR
     shared = docs.sparkSession.sparkContext.broadcast(recurring_anchor_bits(docs, phrase, anchor))
 
     def run(batches):
-        hashes, bits = word_hashes(), shared.value
+        bits = shared.value
         for batch in batches:
             out = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = hashes(split_words(text.as_py()))
+                words = word_hashes(text.as_py())
                 least = phrase_anchors(words, phrase, anchor)[0]
                 bit = least & np.uint64(FILTER_BITS - 1)
                 starts = np.flatnonzero(bits[bit >> np.uint64(3)] >> (7 - (bit & np.uint64(7))).astype(np.uint8) & 1)
@@ -129,12 +127,6 @@ def repeated_phrases(docs: DataFrame, phrase: int = PHRASE, anchor: int = ANCHOR
         "doc_id", "start", "first_doc")
 
 
-@lru_cache(maxsize=1)
-def word_hashes() -> WordHashes:
-    """Word hashes of a process, kept for its later tasks."""
-    return WordHashes()
-
-
 class BlockWords(dict):
     """Codes of ``size`` letters for the words of a block, equal exactly for equal words.
 

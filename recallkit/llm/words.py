@@ -67,14 +67,40 @@ class BoundedMemo(Memo):
         return value
 
 
-class WordHashes:
-    """64-bit hashes of words as arrays, the same in every process."""
+# Bytes of text that are hashed at once.
+PIECE = 1 << 16
+# A random number for each byte, and the powers that its place in a word multiplies it with.
+LETTERS = np.array([xxhash.xxh3_64_intdigest(bytes([b])) for b in range(256)], np.uint64)
+POWERS = np.cumprod(np.array([1] + [0xD6E8FEB86659FD93] * PIECE, np.uint64))
 
-    def __init__(self):
-        self._memo = BoundedMemo(xxhash.xxh3_64_intdigest)
 
-    def __call__(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self._memo.__getitem__, words), np.uint64, len(words))
+def word_hashes(text: str | None) -> np.ndarray:
+    """64-bit hash of each word of ``text`` in order, the same in every process.
+
+    A word's hash is a polynomial of its bytes, taken from running sums over
+    the text.  So no word becomes an object and none has to be remembered.
+    """
+    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+    gap = np.ones(len(data) + 2, bool)
+    gap[1:-1] = (data == 32) | (data - np.uint8(9) < 5)
+    edges = np.flatnonzero(gap[1:] != gap[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    out, at = np.empty(len(starts), np.uint64), 0
+    while at < len(starts):
+        first = starts[at]
+        after = int(np.searchsorted(ends, first + PIECE, "right"))
+        if after == at:  # a word longer than a piece
+            out[at], at = xxhash.xxh3_64_intdigest(data[first:ends[at]]), at + 1
+            continue
+        part = data[first:ends[after - 1]]
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(LETTERS[part] * POWERS[:len(part)], out=total[1:])
+        begin = starts[at:after] - first
+        # Every word is brought to the same power, wherever it stands.
+        out[at:after] = (total[ends[at:after] - first] - total[begin]) * POWERS[PIECE - begin]
+        at = after
+    out = (out ^ (out >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    return out ^ (out >> np.uint64(29))
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -78,6 +79,22 @@ def test_words_of_phrases_that_start_earlier_go(docs, no_docs):
     assert passage_dedup.without_repeated_passages(no_docs).count() == 0
 
 
+def test_word_hashes_tell_words_apart_and_remember_none():
+    piece = words_module.PIECE
+    texts = ["a" * piece, "b", "a" * (piece + 1), "a" * (piece - 1), "ab", "ba", "é", "\ud800", "\xa0"]
+    once = words_module.word_hashes(" \n".join(texts))
+    assert len(set(once.tolist())) == len(texts)
+    again = words_module.word_hashes("\t x " + "\r\x0b\x0c".join([*texts, *texts]))
+    assert again[1:].tolist() == once.tolist() * 2
+    assert not len(words_module.word_hashes(None)) and not len(words_module.word_hashes(" \n"))
+    tracemalloc.start()
+    for part in range(20):
+        words_module.word_hashes(" ".join(f"{part}w{i}" for i in range(5_000)))
+    left = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert left < 100_000
+
+
 def test_rows_that_share_or_lack_an_id_are_cut_and_dropped_alone(spark):
     passage, own = " ".join(f"p{i}" for i in range(30)), lambda name: " ".join(f"{name}{i}" for i in range(40))
     rows = [(1, f"{own('a')} {passage}"), (2, own("b")), (2, f"{passage} {own('c')}"), (None, f"{own('d')} {passage}"),
