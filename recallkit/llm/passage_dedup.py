@@ -18,7 +18,7 @@ a repeat, and each word it covers goes.
 
 from __future__ import annotations
 
-import re
+from itertools import product
 
 import ahocorasick
 import numpy as np
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from recallkit.llm.row_keys import with_row_keys
-from recallkit.llm.words import run_hashes, split_words, word_hashes
+from recallkit.llm.words import run_hashes, split_words, word_bounds, word_hashes
 
 PHRASE = 20
 ANCHOR = 10
@@ -39,7 +39,6 @@ ANCHOR = 10
 FILTER_BITS = 1 << 27
 FILTER_PARTS = 64
 BLOCK_BYTES = 3_000_000
-WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -139,21 +138,17 @@ class BlockWords(dict):
 
     def __init__(self, texts: list[str | None]):
         super().__init__()
-        self._hashes: list[int] = []
         # A word and the space behind it take two characters at least.
         most, self.size = sum(len(t) // 2 + 1 for t in texts if t), 3
         if most > self.BASE ** self.size:
             most = len({word for t in texts for word in split_words(t)})
         while most > self.BASE ** self.size:
             self.size += 1
+        self._codes = map("".join, product(*(
+            [chr(place * self.BASE + i) for i in range(self.BASE)] for place in range(self.size))))
 
     def __missing__(self, word: bytes) -> str:
-        number, code = len(self._hashes), ""
-        for place in range(self.size):
-            code += chr(place * self.BASE + number % self.BASE)
-            number //= self.BASE
-        self[word] = code
-        self._hashes.append(xxhash.xxh3_64_intdigest(word))
+        code = self[word] = next(self._codes)
         return code
 
     def encode(self, words: list[bytes]) -> str:
@@ -163,9 +158,10 @@ class BlockWords(dict):
         """64-bit hash of each word of an encoded text."""
         letters = np.frombuffer(codes.encode("utf-32-le"), np.uint32).reshape(-1, self.size).astype(np.int64)
         places = np.arange(self.size)
-        if len(self._table) < len(self._hashes):
-            self._table = np.array(self._hashes, np.uint64)
-        return self._table[(letters - places * self.BASE) @ self.BASE ** places]
+        if len(self._table) < len(self):
+            self._table = np.fromiter(map(xxhash.xxh3_64_intdigest, self), np.uint64, len(self))
+        # Codes are given in order, with the last letter changing first.
+        return self._table[(letters - places * self.BASE) @ self.BASE ** places[::-1]]
 
     _table = np.empty(0, np.uint64)
 
@@ -217,7 +213,7 @@ class PhraseAutomaton:
 def cut_words(text: str, gone: np.ndarray) -> str:
     """``text`` without the marked words and the white space after them."""
     data = text.encode("utf-8", "surrogatepass")
-    starts = [m.start() for m in WORD.finditer(data)] + [len(data)]
+    starts = [*word_bounds(data)[0].tolist(), len(data)]
     edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]])))
     out, at = [], 0
     for first, after in zip(edges[::2], edges[1::2]):

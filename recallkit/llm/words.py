@@ -74,17 +74,23 @@ LETTERS = np.array([xxhash.xxh3_64_intdigest(bytes([b])) for b in range(256)], n
 POWERS = np.cumprod(np.array([1] + [0xD6E8FEB86659FD93] * PIECE, np.uint64))
 
 
+def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a UTF-8 text starts and ends, in bytes."""
+    data = np.frombuffer(text, np.uint8)
+    gap = np.ones(len(data) + 2, bool)
+    gap[1:-1] = (data == 32) | (data - np.uint8(9) < 5)
+    edges = np.flatnonzero(gap[1:] != gap[:-1])
+    return edges[::2], edges[1::2]
+
+
 def word_hashes(text: str | None) -> np.ndarray:
     """64-bit hash of each word of ``text`` in order, the same in every process.
 
     A word's hash is a polynomial of its bytes, taken from running sums over
     the text.  So no word becomes an object and none has to be remembered.
     """
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
-    gap = np.ones(len(data) + 2, bool)
-    gap[1:-1] = (data == 32) | (data - np.uint8(9) < 5)
-    edges = np.flatnonzero(gap[1:] != gap[:-1])
-    starts, ends = edges[::2], edges[1::2]
+    encoded = (text or "").encode("utf-8", "surrogatepass")
+    data, (starts, ends) = np.frombuffer(encoded, np.uint8), word_bounds(encoded)
     out, at = np.empty(len(starts), np.uint64), 0
     while at < len(starts):
         first = starts[at]
