@@ -21,6 +21,9 @@ from recallkit.session import checkpointed
 
 # Buckets whose weights are stored in one row; a model has a multiple of them.
 SLICE = 1 << 16
+# Parts in which the buckets are counted; more if one had over ``MOST_SLICES`` slices.
+PARTS = 32
+MOST_SLICES = 128
 # Bytes of text for each bucket.
 BUCKET_BYTES = 96
 # Most buckets whose weights go to every task; beyond, n-grams are joined with them.
@@ -33,13 +36,20 @@ MAX_REPEATED_PERCENT = 50
 MIN_SCORE = -0.25
 
 
-def ngram_buckets(words: Column, buckets: int) -> Column:
-    """Buckets of each word and each pair of neighbours (the last word pairs with nothing)."""
+def word_buckets(words: Column, buckets: int) -> Column:
+    """Bucket of each word."""
+    return F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(buckets)).cast("int"))
+
+
+def pair_buckets(words: Column, buckets: int) -> Column:
+    """Bucket of each pair of neighbours (the last word pairs with nothing)."""
     # ``words`` must be bound or a plain column: it is read for each element.
-    single = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(buckets)).cast("int"))
-    pairs = F.transform(words, lambda w, i: F.pmod(
-        F.xxhash64(w, F.get(words, i + 1)), F.lit(buckets)).cast("int"))
-    return F.concat(single, pairs)
+    return F.transform(words, lambda w, i: F.pmod(F.xxhash64(w, F.get(words, i + 1)), F.lit(buckets)).cast("int"))
+
+
+def ngram_buckets(words: Column, buckets: int) -> Column:
+    """Buckets of each word and each pair of neighbours; ``words`` as in :func:`pair_buckets`."""
+    return F.concat(word_buckets(words, buckets), pair_buckets(words, buckets))
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -55,6 +65,49 @@ def bucket_count(docs: DataFrame) -> int:
     return SLICE * max(1, -(-size // (BUCKET_BYTES * SLICE)))
 
 
+def place_digits(width: int) -> int:
+    """Hexadecimal digits of a place among ``width`` buckets, at least five."""
+    return max(5, len(f"{width - 1:x}"))
+
+
+def as_digits(at: Column, digits: int) -> Column:
+    """``at`` as so many hexadecimal digits."""
+    return F.substring(F.hex(at + F.lit(1 << 4 * digits)), 2, digits)
+
+
+def packed_pairs(words: Column, buckets: int, width: int) -> Column:
+    """For each part of ``width`` buckets the places of a text's word pairs in it, as digits without gaps."""
+    # A border, an even number, sorts before the odd numbers of its part's buckets.
+    borders = F.transform(F.sequence(F.lit(0), F.lit((buckets - 1) // width)), lambda p: p.cast("long") * (2 * width))
+    found = F.transform(pair_buckets(words, buckets), lambda b: b.cast("long") * 2 + 1)
+    digits = F.transform(F.sort_array(F.concat(borders, found)), lambda b: F.when(
+        b % 2 == 0, F.lit(",")).otherwise(as_digits(F.shiftright(b, 1) % width, place_digits(width))))
+    return F.split(F.substring(F.array_join(digits, ""), 2, 2**31 - 1), ",")
+
+
+def bucket_counts(marked: DataFrame, buckets: int, width: int) -> DataFrame:
+    """(part, at, corpus, target): how often each bucket occurs in all texts and in trusted ones.
+
+    ``marked`` has each text's ``words`` and its ``target`` (1 if trusted).
+    Words recur, so they are counted before they move.  Most word pairs do not:
+    those of a text move together, as one row for each part of the buckets.
+    """
+    digits = place_digits(width)
+    words = marked.select("target", F.explode(word_buckets(F.col("words"), buckets)).alias("bucket")).groupBy(
+        "bucket").agg(F.count(F.lit(1)).alias("corpus"), F.sum("target").alias("target")).select(
+        F.floor(F.col("bucket") / width).cast("int").alias("part"), "corpus", "target",
+        F.unhex(as_digits(F.col("bucket") % width, digits)).alias("places"))
+    pairs = marked.select("target", F.posexplode(packed_pairs(F.col("words"), buckets, width)).alias("part", "found")).where(
+        "found != ''").select("part", F.lit(1).cast("long").alias("corpus"), "target", F.unhex("found").alias("places"))
+    # An odd number of digits got a zero in front.  Cutting bytes is faster than cutting text.
+    each = bind(F.hex("places").cast("binary"), lambda found: F.transform(
+        F.sequence(F.length(found) % digits + 1, F.length(found), F.lit(digits)), lambda i: F.substring(found, i, digits)))
+    return pairs.unionByName(words).repartition(-(-buckets // width), "part").select(
+        "part", "corpus", "target", F.explode(each).alias("place")).groupBy("part", "place").agg(
+        F.sum("corpus").alias("corpus"), F.sum("target").alias("target")).select(
+        "part", F.conv(F.col("place").cast("string"), 16, 10).cast("int").alias("at"), "corpus", "target")
+
+
 def ngram_weights(docs: DataFrame, trusted: DataFrame, buckets: int | None = None) -> DataFrame:
     """(slice, weights): the log-ratio of each bucket, trusted over corpus, ``SLICE`` buckets in a row.
 
@@ -69,15 +122,17 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame, buckets: int | None = Non
     ids = trusted.select("doc_id", F.lit(1).alias("trusted")).distinct()
     if ids.count() <= MOST_IDS_SENT:
         ids = F.broadcast(ids)
-    found = bind(word_array(F.col("text")), lambda words: ngram_buckets(words, buckets))
-    counts = docs.select("doc_id", "text").join(ids, "doc_id", "left").select(
-        F.coalesce("trusted", F.lit(0)).alias("trusted"), F.explode(found).alias("bucket")).groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("corpus"), F.sum("trusted").alias("target"))
+    # Parts of the model that are counted apart, each of whole slices.
+    width = SLICE * min(MOST_SLICES, -(-slices // PARTS))
+    marked = docs.select("doc_id", "text").join(ids, "doc_id", "left").select(
+        F.coalesce("trusted", F.lit(0)).cast("long").alias("target"), word_array(F.col("text")).alias("words"))
+    counts = bucket_counts(marked, buckets, width)
     # At most ``SLICE`` elements; a bucket that is missing has a ratio of one to one.
     ratio = (F.log(F.col("target") + 1) - F.log(F.col("corpus") + 1)).cast("float")
-    counted = counts.groupBy(F.floor(F.col("bucket") / SLICE).cast("int").alias("slice")).agg(
+    counted = counts.groupBy("part", F.floor(F.col("at") / SLICE).cast("int").alias("place")).agg(
         F.sum("corpus").alias("corpus"), F.sum("target").alias("target"),
-        F.sort_array(F.collect_list(F.struct((F.col("bucket") % SLICE).alias("at"), ratio.alias("ratio")))).alias("found"))
+        F.sort_array(F.collect_list(F.struct((F.col("at") % SLICE).alias("at"), ratio.alias("ratio")))).alias("found")
+    ).withColumn("slice", (F.col("part") * (width // SLICE) + F.col("place")).cast("int"))
     nothing = lambda size: F.array_repeat(F.lit(0).cast("float"), size)
     place = lambda found, i: F.coalesce(F.get(found, i)["at"], F.lit(-1))
     dense = bind(F.col("found"), lambda found: F.flatten(F.concat(

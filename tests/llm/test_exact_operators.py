@@ -176,6 +176,21 @@ def test_quality_model_grows_with_the_texts(docs, spark, monkeypatch):
     assert found[0] == found[1] and found[0][3][2] > 0
 
 
+def test_word_pairs_of_a_text_move_together(docs, spark, monkeypatch):
+    monkeypatch.setattr(ngram_quality, "SLICE", 64)
+    buckets, marked = 64 * 50, docs.select(
+        (F.col("doc_id") % 2).alias("target"), ngram_quality.word_array(F.col("text")).alias("words"))
+    each = marked.select("target", F.explode(ngram_quality.ngram_buckets(F.col("words"), buckets)).alias("bucket"))
+    plain = {r.bucket: (r.corpus, r.target) for r in each.groupBy("bucket").agg(
+        F.count("*").alias("corpus"), F.sum("target").alias("target")).collect()}
+    for width, digits in ((64 * 2, 5), (64 * 50, 5), (1 << 21, 6)):
+        parts = -(-buckets // width)
+        found = ngram_quality.bucket_counts(marked, buckets, width).collect()
+        assert {r.part * width + r["at"]: (r.corpus, r.target) for r in found} == plain and len(found) == len(plain)
+        for row in marked.select("words", ngram_quality.packed_pairs(F.col("words"), buckets, width).alias("packed")).collect():
+            assert len(row.packed) == parts and sum(map(len, row.packed)) == digits * len(row.words)
+
+
 def test_groups_match_all_pairs_of_fingerprints(docs, no_docs):
     prints = {}
     for doc_id, text in docs.select("doc_id", "text").collect():
