@@ -102,7 +102,7 @@ def bucket_counts(marked: DataFrame, buckets: int, width: int) -> DataFrame:
     # An odd number of digits got a zero in front.  Cutting bytes is faster than cutting text.
     each = bind(F.hex("places").cast("binary"), lambda found: F.transform(
         F.sequence(F.length(found) % digits + 1, F.length(found), F.lit(digits)), lambda i: F.substring(found, i, digits)))
-    return pairs.unionByName(words).repartition(-(-buckets // width), "part").select(
+    return pairs.unionByName(words).repartitionById(-(-buckets // width), "part").select(
         "part", "corpus", "target", F.explode(each).alias("place")).groupBy("part", "place").agg(
         F.sum("corpus").alias("corpus"), F.sum("target").alias("target")).select(
         "part", F.conv(F.col("place").cast("string"), 16, 10).cast("int").alias("at"), "corpus", "target")
